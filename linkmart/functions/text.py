@@ -45,14 +45,20 @@ def equals_ci(c: str | Column, value: str) -> Column:
     return F.upper(col_of(c)) == F.lit(value.upper())
 
 
+def upper_text(c: str | Column) -> Column:
+    """Upper case with the sharp s kept as one letter (capital sharp s), as SQL engines
+    with simple case mapping do, instead of Java's expansion to "SS"."""
+    return F.upper(F.regexp_replace(col_of(c), "\u00df", "\u1e9e"))
+
+
 def like_pattern_contains(text: str | Column, pattern: str | Column, literal: bool = False) -> Column:
     """Whether upper(text) contains upper(pattern), with ``%`` and ``_`` in the pattern
     acting as SQL wildcards; every other character, backslash included, matches itself.
     With ``literal=True`` the wildcards are plain characters too.
     """
-    pat = F.upper(col_of(pattern))
+    pat = upper_text(pattern)
     pat = F.regexp_replace(pat, r"\\", r"\\\\")
     if literal:
         pat = F.regexp_replace(pat, r"([%_])", r"\\$1")
     full = F.concat(F.lit("%"), pat, F.lit("%"))
-    return F.like(F.upper(col_of(text)), full)
+    return F.like(upper_text(text), full)
