@@ -34,11 +34,11 @@ def _norm(v, places: int = 6):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x, places)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, bool):
         return v
