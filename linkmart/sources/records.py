@@ -3,7 +3,8 @@
 CSV written here round-trips: a header row, RFC 4180 quoting (quotes doubled,
 fields with separators, quotes or line breaks quoted), NULL as an unquoted empty
 field and the empty string as a quoted one, white space kept, and an explicit
-schema on the way back in.
+schema on the way back in. The CSV writer normalises a CR LF pair inside a quoted
+field to LF; every other character comes back unchanged.
 """
 
 from __future__ import annotations
@@ -24,13 +25,16 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# A quoted empty field reads as this marker, so it can be told from an unquoted
+# empty field (NULL) and turned back into the empty string.
+EMPTY_MARKER = "\u0000empty\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -44,8 +48,17 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read CSV written by :func:`write_csv` with an explicit schema: unquoted empty
+    fields are NULL, quoted empty fields the empty string."""
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def csv_exchange(df: DataFrame, path: str) -> DataFrame:
