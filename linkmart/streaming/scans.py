@@ -12,9 +12,10 @@ How it runs:
    first and the latest micro-batch that touched it. Work per micro-batch is
    proportional to the batch, not to the history.
 2. ``foreachBatch`` keeps the scans first seen in this batch (first timestamp equal
-   to latest), writes them to the deduplicated scan log, writes late ones (earliest
-   arrival more than ``late_after_hours`` after the scan) to a side output, and adds
-   per-batch partial counts (per concert and client, per scan hour) for on-time scans.
+   to latest) and writes them to the deduplicated scan log, partitioned by lateness:
+   ``late=true`` (earliest arrival more than ``late_after_hours`` after the scan) is the
+   side output of late scans, ``late=false`` the scans that count. Per-batch partial
+   counts per scan hour are added for on-time scans.
 3. Each batch's outputs go to a fresh attempt folder and are committed by one marker
    per batch id. A replayed batch (after a stop or failure; Spark replays it with the
    same data, state and batch timestamp) finds its marker and writes nothing twice.
@@ -37,7 +38,7 @@ SCAN_SCHEMA: T.StructType = SCHEMAS["attendances"]
 PAYLOAD = ["client", "performer", "event_date", "scanned_at"]
 # A scan is late when its earliest arrival is more than this many hours after the scan.
 LATE_AFTER_HOURS = 48
-OUTPUTS = ("scans", "late", "concert_partials", "hourly_partials")
+OUTPUTS = ("scans", "hourly_partials")
 
 
 def read_scan_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -90,6 +91,8 @@ class ScanLog:
         return [self.fs.read_text(f"{self.root}/_commits/{m}") for m in self.fs.list_names(f"{self.root}/_commits")]
 
     def read(self, output: str, schema: T.StructType) -> DataFrame:
+        """Rows of ``output`` over all committed batches (``output`` may name a
+        partition folder such as ``scans/late=true``)."""
         paths = [f"{a}/{output}" for a in self.attempts() if self.fs.exists(f"{a}/{output}")]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -97,9 +100,6 @@ class ScanLog:
 
 
 SCANS_OUT = T.StructType([T.StructField("scan_id", T.LongType())] + [SCAN_SCHEMA[c] for c in PAYLOAD] + [SCAN_SCHEMA["received_at"]])
-CONCERT_PARTIAL = T.StructType(
-    [SCAN_SCHEMA["performer"], SCAN_SCHEMA["event_date"], SCAN_SCHEMA["client"], T.StructField("n", T.LongType())]
-)
 HOURLY_PARTIAL = T.StructType([T.StructField("window_start", T.TimestampNTZType()), T.StructField("n", T.LongType())])
 
 
@@ -119,16 +119,10 @@ def batch_writer(
         new = updated.filter(F.col("__first_batch") == F.col("__last_batch")).select(
             "scan_id", *[F.col(f"__p.{c}").alias(c) for c in PAYLOAD], "received_at"
         )
-        new = new.persist()
+        new = new.withColumn("late", delay_hours() > F.lit(float(late_after_hours))).persist()
         try:
-            late = delay_hours() > F.lit(float(late_after_hours))
-            new.write.mode("errorifexists").parquet(f"{attempt}/scans")
-            new.filter(late).write.mode("errorifexists").parquet(f"{attempt}/late")
-            on_time = new.filter(~late)
-            on_time.groupBy("performer", "event_date", "client").agg(F.count(F.lit(1)).alias("n")).write.mode(
-                "errorifexists"
-            ).parquet(f"{attempt}/concert_partials")
-            on_time.groupBy(F.window("scanned_at", "1 hour").start.alias("window_start")).agg(
+            new.write.mode("errorifexists").partitionBy("late").parquet(f"{attempt}/scans")
+            new.filter(~F.col("late")).groupBy(F.window("scanned_at", "1 hour").start.alias("window_start")).agg(
                 F.count(F.lit(1)).alias("n")
             ).write.mode("errorifexists").parquet(f"{attempt}/hourly_partials")
         finally:
@@ -165,20 +159,22 @@ def run_scan_stream(
 
 def deduplicated_scans(log: ScanLog) -> DataFrame:
     """Every scan once, with its earliest arrival."""
-    return log.read("scans", SCANS_OUT)
+    return log.read("scans/late=false", SCANS_OUT).unionByName(log.read("scans/late=true", SCANS_OUT))
 
 
 def late_scans(log: ScanLog) -> DataFrame:
     """Scans that arrived too late to count, with their delay in hours."""
-    return log.read("late", SCANS_OUT).select(
+    return log.read("scans/late=true", SCANS_OUT).select(
         "scan_id", "performer", "event_date", "scanned_at", "received_at", delay_hours().alias("delay_hours")
     )
 
 
 def concert_counts(log: ScanLog) -> DataFrame:
-    """On-time scans and distinct clients per (performer, event_date)."""
-    per_client = log.read("concert_partials", CONCERT_PARTIAL).groupBy("performer", "event_date", "client").agg(
-        F.sum("n").alias("n")
+    """On-time scans and distinct clients per (performer, event_date), from the
+    on-time part of the scan log (each scan is there once). Counted per (concert,
+    client) first, so a hot concert is reduced map-side before the shuffle."""
+    per_client = log.read("scans/late=false", SCANS_OUT).groupBy("performer", "event_date", "client").agg(
+        F.count(F.lit(1)).alias("n")
     )
     return per_client.groupBy("performer", "event_date").agg(
         F.sum("n").cast("long").alias("scans"), F.count(F.lit(1)).alias("fans")
