@@ -3,7 +3,9 @@
 Jobs that write (sinks, staged tables, streaming checkpoints) put their output under
 the folder named by ``spark.checkpoint.dir``. On a cluster that setting must point at
 shared storage (HDFS, object store); it is read from the session and only filled in
-with a fresh local folder when the session has none, as in local test runs.
+with a fresh local folder when the session has none and runs in local mode, as in
+test runs. A cluster session without the setting is refused rather than given a
+folder that only one machine can see.
 """
 
 from __future__ import annotations
@@ -18,13 +20,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared work folder, set to a new local folder only when unset."""
+    """The session's shared work folder; a new local folder only for an unset local session."""
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             current = jdir.get()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         current = tempfile.mkdtemp(prefix="linkmart-work-")
         spark.conf.set(CHECKPOINT_CONF, current)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

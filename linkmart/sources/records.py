@@ -79,9 +79,11 @@ def arrays_as_text(df: DataFrame, sep: str = "; ") -> DataFrame:
 
 def export_dataset(df: DataFrame, parquet_path: str, csv_path: str, sep: str = "; ") -> None:
     """Write the final table as Parquet and as CSV with a header (arrays joined with
-    ``sep``, NULL as an empty field)."""
+    ``sep``, NULL as an empty field). The CSV is written from the Parquet copy, so
+    the plan behind ``df`` runs once."""
     df.write.mode("errorifexists").parquet(parquet_path)
-    arrays_as_text(df, sep).write.mode("errorifexists").options(**{**CSV_WRITE_OPTIONS, "emptyValue": ""}).csv(
+    written = df.sparkSession.read.parquet(parquet_path)
+    arrays_as_text(written, sep).write.mode("errorifexists").options(**{**CSV_WRITE_OPTIONS, "emptyValue": ""}).csv(
         csv_path
     )
 
