@@ -8,7 +8,7 @@ later re-sends are dropped, even across micro-batches).
 How it runs:
 
 1. A stateful streaming aggregation by ``scan_id`` (update mode) keeps, in the state
-   store, the scan's payload, its earliest ``received_at`` and the timestamps of the
+   store (RocksDB, on disk), the scan's payload, its earliest ``received_at`` and the timestamps of the
    first and the latest micro-batch that touched it. Work per micro-batch is
    proportional to the batch, not to the history.
 2. ``foreachBatch`` keeps the scans first seen in this batch (first timestamp equal
@@ -39,6 +39,20 @@ PAYLOAD = ["client", "performer", "event_date", "scanned_at"]
 # A scan is late when its earliest arrival is more than this many hours after the scan.
 LATE_AFTER_HOURS = 48
 OUTPUTS = ("scans", "hourly_partials")
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session names another non-default one.
+
+    Exact de-duplication keeps every scan_id seen so far; RocksDB holds that state on
+    executor disk and snapshots it to the checkpoint, instead of in executor memory.
+    A restarted query keeps the provider recorded in its checkpoint.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, "") or ""
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
 def read_scan_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -145,6 +159,7 @@ def run_scan_stream(
     """Process every file now under ``source`` (trigger ``availableNow``) with the
     checkpoint at ``out_root/_checkpoint``; rerunning continues where it stopped."""
     log = ScanLog(spark, f"{out_root}/log")
+    keep_state_on_disk(spark)
     query = (
         earliest_arrivals(read_scan_stream(spark, source, files_per_batch))
         .writeStream.outputMode("update")
