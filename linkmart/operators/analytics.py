@@ -50,7 +50,7 @@ def previous_in_order(
 ) -> DataFrame:
     """Add ``out``: the ``date`` of the previous row of the same ``keys`` when rows are
     ordered by (``date``, ``tiebreak``); NULL for the first row. ``tiebreak`` must be
-    unique within ``keys``.
+    unique within ``keys``; a NULL key is one group, as in a window partition.
 
     Only the first row of a day looks back to an earlier day; any other row's previous
     row is on the same day. So the window runs over one row per key and day (bounded by
@@ -60,7 +60,7 @@ def previous_in_order(
     days = df.groupBy(*keys, date).agg(F.min(tiebreak).alias("__first_of_day"))
     w = Window.partitionBy(*keys).orderBy(date)
     days = days.withColumn("__prev_day", F.lag(date).over(w))
-    joined = df.join(days, on=keys + [date], how="left")
+    joined = join_on_keys(df, days, keys + [date], "left")
     return joined.withColumn(
         out,
         F.when(F.col(tiebreak) == F.col("__first_of_day"), F.col("__prev_day")).otherwise(F.col(date)),
