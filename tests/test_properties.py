@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkmart.functions.text import like_pattern_contains
 from linkmart.operators.analytics import cumulative_count_asof, previous_in_order, top_k_with_ties
 from linkmart.operators.constraints import delete_cascade, delete_set_null
-from linkmart.operators.joins import join_any_key, lookup_all, lookup_first
+from linkmart.operators.joins import interval_overlap_pairs, join_any_key, lookup_all, lookup_first, point_in_interval
 from linkmart.operators.skew import salted_join
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow])
@@ -153,3 +153,42 @@ def test_salted_join_equals_plain_join(spark, left, right, how):
     split = salted_join(ldf, rdf, ["k"], ["rk"], residual, how, salts=4, min_rows=1)
     plain = ldf.join(rdf, (ldf["k"] == rdf["rk"]) & residual, how)
     assert ordered(split.collect()) == ordered(plain.collect())
+
+
+spread_days = st.dates(min_value=dt.date(1999, 11, 1), max_value=dt.date(2002, 2, 1))
+open_end = st.one_of(st.none(), spread_days)
+
+
+@SETTINGS
+@given(
+    points=st.lists(st.tuples(keys, spread_days), max_size=8),
+    spans=st.lists(st.tuples(keys, spread_days, open_end), max_size=8),
+)
+def test_point_in_interval_equals_nested_loop(spark, points, spans):
+    p_rows = [(i, k, at) for i, (k, at) in enumerate(points)]
+    s_rows = [(j, k, s, e) for j, (k, s, e) in enumerate(spans)]
+    pdf = spark.createDataFrame(p_rows, "pid int, k string, at date")
+    sdf = spark.createDataFrame(s_rows, "sid int, sk string, s date, e date")
+    got = ordered(point_in_interval(pdf, sdf, ["k"], ["sk"], "at", "s", "e").select("pid", "sid").collect())
+    want = ordered(
+        (pid, sid)
+        for pid, k, at in p_rows
+        for sid, sk, s, e in s_rows
+        if k is not None and k == sk and s <= at and (e is None or e > at)
+    )
+    assert got == want
+
+
+@SETTINGS
+@given(spells=st.lists(st.tuples(st.sampled_from(["a", "b"]), spread_days, open_end), max_size=9))
+def test_overlap_pairs_equal_nested_loop(spark, spells):
+    rows = [(i, k, s, e) for i, (k, s, e) in enumerate(spells)]
+    df = spark.createDataFrame(rows, "id int, k string, s date, e date")
+    got = ordered(interval_overlap_pairs(df, ["k"], "id", "s", "e", ["id"]).select("id_a", "id_b").collect())
+    want = ordered(
+        (ia, ib)
+        for ia, ka, sa, ea in rows
+        for ib, kb, sb, eb in rows
+        if ka == kb and ia < ib and (ea is None or sb <= ea) and (eb is None or sa <= eb)
+    )
+    assert got == want
