@@ -116,9 +116,15 @@ def substitute_chains(flores: DataFrame) -> DataFrame:
     included) and ``cycles``.
 
     Pointer doubling over the substitute graph: each round follows every pointer twice
-    as far, so ``ceil(log2(n)) + 1`` rounds of one join each settle every chain; no
-    walk is ever done flower by flower. A repeated flower name keeps its smallest
-    substitute.
+    as far, so at most ``ceil(log2(n)) + 1`` rounds of one join each settle every
+    chain; no walk is ever done flower by flower. Each phase stops as soon as a round
+    can change nothing more, so short chains take a few rounds. A repeated flower name
+    keeps its smallest substitute.
+
+    Stopping rules, all exact: the distance phase stops when the set of flowers that
+    pointers reach stops shrinking (every reached flower then ends a chain or lies on
+    a cycle); the cycle phase when no cycle minimum falls (all windows of the cycle
+    then share its minimum); the tail phase when no pointer moves.
     """
     spark = flores.sparkSession
     from linkmart.session import shared_dir
@@ -137,15 +143,23 @@ def substitute_chains(flores: DataFrame) -> DataFrame:
         """One doubling round: ``j`` jumps to ``j`` of ``j``; carried columns combine."""
         other = state.select(F.col("n").alias("__j"), F.col("j").alias("__jj"), *[F.col(c).alias(f"__o_{c}") for c, _ in carry])
         s = state.join(other, state["j"] == other["__j"], "left")
-        cols = [F.col("n"), F.coalesce("__jj", "j").alias("j")]
+        cols = [F.col("n"), F.coalesce("__jj", "j").alias("j"), (F.col("__jj") != F.col("j")).alias("__moved")]
         for c, how in carry:
-            cols.append((F.col(c) + F.col(f"__o_{c}")).alias(c) if how == "sum" else F.least(F.col(c), F.col(f"__o_{c}")).alias(c))
+            if how == "sum":
+                cols.append((F.col(c) + F.col(f"__o_{c}")).alias(c))
+            else:
+                cols += [F.least(F.col(c), F.col(f"__o_{c}")).alias(c), (F.col(f"__o_{c}") < F.col(c)).alias("__lowered")]
         return s.select(*cols).checkpoint()
 
     # Phase 1: distance to a terminal flower (terminals point to themselves).
     st = nodes.select("n", F.coalesce("nxt", "n").alias("j"), F.when(F.col("nxt").isNotNull(), 1).otherwise(0).alias("d"))
+    reached = st.select("j").distinct().count()
     for _ in range(rounds):
         st = double(st, [("d", "sum")])
+        now = st.select("j").distinct().count()
+        if now == reached:
+            break
+        reached = now
     terminal = nodes.filter(F.col("nxt").isNull()).select(F.col("n").alias("j"), F.lit(True).alias("__t"))
     st = st.join(terminal, "j", "left").withColumn("cycles", F.col("__t").isNull()).drop("__t")
     ends = st.filter(~F.col("cycles")).select(
@@ -157,6 +171,8 @@ def substitute_chains(flores: DataFrame) -> DataFrame:
     cyc = nodes.join(on_cycle, "n", "left_semi").select("n", F.col("nxt").alias("j"), F.least("n", "nxt").alias("m"))
     for _ in range(rounds):
         cyc = double(cyc, [("m", "min")])
+        if cyc.filter(F.col("__lowered")).isEmpty():
+            break
     cyc_len = cyc.groupBy("m").agg(F.count(F.lit(1)).alias("cycle_len"))
     members = cyc.select("n", "m").join(cyc_len, "m")
     # Phase 3: tail length to the first cycle member (cycle members are terminals).
@@ -168,6 +184,8 @@ def substitute_chains(flores: DataFrame) -> DataFrame:
     tail = tail.join(st.filter("cycles").select("n"), "n", "left_semi")
     for _ in range(rounds):
         tail = double(tail, [("d", "sum")])
+        if tail.filter(F.col("__moved")).isEmpty():
+            break
     preds = nodes.join(on_cycle, "n", "left_semi").select(F.col("nxt").alias("entry"), F.col("n").alias("end_flor"))
     looped = (
         tail.select("n", F.col("j").alias("entry"), "d")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from linkmart.operators.analytics import cumulative_count_asof, previous_in_orde
 from linkmart.operators.constraints import delete_cascade, delete_set_null
 from linkmart.operators.joins import interval_overlap_pairs, join_any_key, lookup_all, lookup_first, point_in_interval
 from linkmart.operators.skew import salted_join
+from linkmart.plans.florist import substitute_chains
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 
@@ -192,3 +193,45 @@ def test_overlap_pairs_equal_nested_loop(spark, spells):
         if ka == kb and ia < ib and (ea is None or sb <= ea) and (eb is None or sa <= eb)
     )
     assert got == want
+
+
+def _walk(pointers: dict, start: str) -> tuple[str, int, bool]:
+    """Follow substitutes one by one until a flower without one, a substitute that is
+    no flower, or a repeat: (last distinct flower, flowers visited, repeated)."""
+    seen = [start]
+    while True:
+        s = pointers.get(seen[-1])
+        if s is None or s not in pointers:
+            return seen[-1], len(seen), False
+        if s in seen:
+            return seen[-1], len(seen), True
+        seen.append(s)
+
+
+@st.composite
+def substitute_graphs(draw):
+    """Flowers f0..fn-1 as a long tail into a cycle, plus random extra pointers,
+    self-substitutes and substitutes that are no flower."""
+    n = draw(st.integers(1, 40))
+    cycle = draw(st.integers(0, min(n, 8)))
+    pointers = {}
+    for i in range(n):
+        if i < n - cycle:
+            pointers[f"f{i}"] = f"f{i + 1}" if i + 1 < n else None
+        else:
+            pointers[f"f{i}"] = f"f{n - cycle + (i - (n - cycle) + 1) % cycle}"
+    for name in draw(st.lists(st.sampled_from(sorted(pointers)), max_size=6)):
+        pointers[name] = draw(st.one_of(st.none(), st.just(name), st.just("ghost"), st.sampled_from(sorted(pointers))))
+    return pointers
+
+
+LONG_TAIL_INTO_CYCLE = {**{f"t{i}": f"t{i + 1}" for i in range(30)}, "t30": "c0", "c0": "c1", "c1": "c2", "c2": "c0"}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(pointers=substitute_graphs())
+@example(pointers=LONG_TAIL_INTO_CYCLE)
+def test_substitute_chains_equal_walks(spark, pointers):
+    flores = spark.createDataFrame(sorted(pointers.items()), "nombre_flor string, flor_sustituta string")
+    got = {r.nombre_flor: (r.end_flor, r.length, r.cycles) for r in substitute_chains(flores).collect()}
+    assert got == {k: _walk(pointers, k) for k in pointers}
