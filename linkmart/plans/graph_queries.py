@@ -8,6 +8,8 @@ its predicate's files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,8 +169,9 @@ def transitive_closure(edges: DataFrame, src: str = "entity", dst: str = "ancest
 
     Breadth-first and semi-naive: each round extends only the pairs found in the
     previous round by one edge and keeps those not seen before, so every pair is
-    found first at its shortest length. Each round's result is checkpointed to the
-    session's checkpoint folder to cut the lineage.
+    found first at its shortest length. Each round's new pairs are checkpointed once
+    to the session's checkpoint folder, which cuts the lineage; the pairs found so far
+    are the union of those levels, read back rather than rewritten every round.
     """
     spark = edges.sparkSession
     from linkmart.session import shared_dir
@@ -176,22 +179,22 @@ def transitive_closure(edges: DataFrame, src: str = "entity", dst: str = "ancest
     shared_dir(spark)
     e = edges.select(F.col(src).alias("__a"), F.col(dst).alias("__b")).distinct().checkpoint()
     frontier = e.select(F.col("__a").alias(src), F.col("__b").alias(dst)).withColumn("hops", F.lit(1))
-    found = frontier.checkpoint()
-    frontier = found
+    frontier = frontier.checkpoint()
+    levels = [frontier]
     hops = 1
     while not frontier.isEmpty():
         hops += 1
-        step = (
+        found = reduce(DataFrame.unionByName, levels).select(src, dst)
+        frontier = (
             frontier.join(e, frontier[dst] == e["__a"], "inner")
             .select(F.col(src), F.col("__b").alias(dst))
             .distinct()
-            .join(found.select(src, dst), [src, dst], "left_anti")
+            .join(found, [src, dst], "left_anti")
             .withColumn("hops", F.lit(hops))
             .checkpoint()
         )
-        found = found.unionByName(step).checkpoint()
-        frontier = step
-    return found.select(src, dst, F.col("hops").cast("int").alias("hops"))
+        levels.append(frontier)
+    return reduce(DataFrame.unionByName, levels).select(src, dst, F.col("hops").cast("int").alias("hops"))
 
 
 def _triples(spark, root):
