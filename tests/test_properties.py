@@ -23,6 +23,8 @@ from linkmart.plans.florist import substitute_chains
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 
 keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"]))
+
+
 def ordered(rows) -> list[tuple]:
     """Rows as sorted tuples, NULLs first in each position."""
     return sorted((tuple(r) for r in rows), key=lambda t: tuple((x is not None, x if x is not None else 0) for x in t))
