@@ -14,7 +14,15 @@ from linkmart.plans.publishing import EBOOKS_SCHEMA, books_per_publisher_bag, co
 from linkmart.sources.delimited import overwrite_directory, parse_delimited, store_delimited
 from linkmart.sources.documents import import_documents, layout_report, read_layout
 from linkmart.sources.records import csv_exchange, read_api_responses
-from linkmart.sources.tables import publish_table, read_published
+from linkmart.sources.tables import (
+    append_table,
+    create_view,
+    insert_select,
+    publish_table,
+    read_published,
+    version_paths,
+    view_published,
+)
 
 
 def fresh() -> str:
@@ -108,6 +116,43 @@ def test_published_versions_replace_whole_tables(spark):
     assert [r.x for r in read_published(spark, root, "t").collect()] == [3]
 
 
+def test_appends_add_rows_without_rewriting(spark):
+    root = fresh()
+    publish_table(spark.createDataFrame([(1, "a")], "x int, y string"), root, "t")
+    first = version_paths(spark, root, "t")
+    append_table(spark.createDataFrame([("b", 2)], "y string, x long"), root, "t")
+    paths = version_paths(spark, root, "t")
+    assert paths[: len(first)] == first and len(paths) == 2
+    got = read_published(spark, root, "t")
+    assert got.dtypes == [("x", "int"), ("y", "string")]
+    assert sorted(map(tuple, got.collect())) == [(1, "a"), (2, "b")]
+    with pytest.raises(ValueError):
+        append_table(spark.createDataFrame([(3,)], "x int"), root, "t")
+    assert version_paths(spark, root, "t") == paths
+
+
+def test_insert_select_copies_listed_columns(spark):
+    root = fresh()
+    src = spark.createDataFrame([(1, "a", "drop"), (2, None, "drop")], "x int, y string, z string")
+    insert_select(src, ["x", "y"], root, "t")
+    insert_select(src.filter("x = 1"), ["y", "x"], root, "t")
+    got = read_published(spark, root, "t")
+    assert got.columns == ["x", "y"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, "a"), (2, None), (1, "a")], key=str)
+
+
+def test_views_follow_the_newest_version(spark):
+    root = fresh()
+    publish_table(spark.createDataFrame([(1,)], "x int"), root, "v_table")
+    view_published(spark, root, "v_table")
+    assert [r.x for r in spark.sql("SELECT x FROM v_table").collect()] == [1]
+    publish_table(spark.createDataFrame([(5,)], "x int"), root, "v_table")
+    view_published(spark, root, "v_table")
+    assert [r.x for r in spark.sql("SELECT x FROM v_table").collect()] == [5]
+    doubled = create_view(spark.table("v_table").selectExpr("x * 2 AS x2"), "v_doubled")
+    assert [r.x2 for r in doubled.collect()] == [10]
+
+
 def test_api_responses_become_rows(spark):
     folder = fresh()
     with open(f"{folder}/page1.json", "w") as fh:
