@@ -26,7 +26,7 @@ from linkmart.operators.analytics import (
     two_sided_share,
 )
 from linkmart.session import run_dir
-from linkmart.sources.tables import publish_table, read_published, read_table
+from linkmart.sources.tables import publish_tables, read_published, read_table
 
 ALBUM_COLUMNS = ["pair", "performer", "format", "title", "rel_date", "publisher", "manager"]
 # Declared maximum lengths, in characters, of the album staging table's text columns.
@@ -181,15 +181,15 @@ def album_tracks_info(stg: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, albums: DataFrame, tracks: DataFrame, out_root: str) -> DataFrame:
     """Stage albums, publish the staging and rejects tables, then publish the four
-    analytical outputs computed from the published staging snapshot.
+    analytical outputs computed from the published staging snapshot. Tables that do
+    not depend on each other are written by concurrent Spark jobs.
 
     Every table is written as a new committed version (see ``publish_table``): a rerun
     replaces each table whole, and a run stopped midway leaves the previous versions
     readable. Returns (table_name, row_count) for the tables written by this run.
     """
     staged, rejects = stage_albums(albums)
-    publish_table(staged, out_root, "albums_stg")
-    publish_table(rejects, out_root, "albums_rejects")
+    publish_tables({"albums_stg": staged, "albums_rejects": rejects}, out_root)
     stg = read_published(spark, out_root, "albums_stg")
     outputs = {
         "album_context": album_context(stg),
@@ -197,8 +197,7 @@ def warehouse_build(spark: SparkSession, albums: DataFrame, tracks: DataFrame, o
         "manager_publisher_shares": manager_publisher_shares(stg),
         "album_tracks_info": album_tracks_info(stg, tracks),
     }
-    for name, df in outputs.items():
-        publish_table(df, out_root, name)
+    publish_tables(outputs, out_root)
     names = ["albums_stg", "albums_rejects", *outputs]
     counts = [(n, read_published(spark, out_root, n).count()) for n in names]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -212,8 +211,7 @@ def run_stage_albums(spark: SparkSession, root: str) -> DataFrame:
     """Stage the albums of ``root``, publish staging and rejects, return the staged table."""
     out = run_dir(spark, "stage_albums")
     staged, rejects = stage_albums(read_table(spark, root, "albums"))
-    publish_table(staged, out, "albums_stg")
-    publish_table(rejects, out, "albums_rejects")
+    publish_tables({"albums_stg": staged, "albums_rejects": rejects}, out)
     return read_published(spark, out, "albums_stg")
 
 

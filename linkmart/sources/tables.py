@@ -178,3 +178,20 @@ def view_published(spark: SparkSession, root: str, name: str, view: str | None =
     """Point the view ``view`` (default ``name``) at the current version of a published
     table; call it again after a new version is committed."""
     return create_view(read_published(spark, root, name), view or name)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str, parallel: int = 4) -> dict[str, str]:
+    """Publish several independent tables, up to ``parallel`` Spark jobs at a time, and
+    return each table's new version path.
+
+    Each table commits on its own, so a failure leaves the others published; the first
+    error is raised once every job has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(publish_table, df, root, name) for name, df in tables.items()}
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {name: f.result() for name, f in futures.items()}

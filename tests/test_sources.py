@@ -19,6 +19,7 @@ from linkmart.sources.tables import (
     create_view,
     insert_select,
     publish_table,
+    publish_tables,
     read_published,
     version_paths,
     view_published,
@@ -141,6 +142,19 @@ def test_insert_select_copies_listed_columns(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, "a"), (2, None), (1, "a")], key=str)
 
 
+def test_concurrent_publishing_commits_each_table_alone(spark):
+    root = fresh()
+    good = {f"t{i}": spark.range(i + 1).toDF("x") for i in range(5)}
+    paths = publish_tables(good, root, parallel=3)
+    assert sorted(paths) == sorted(good)
+    assert [read_published(spark, root, f"t{i}").count() for i in range(5)] == [1, 2, 3, 4, 5]
+    failing = spark.range(1).selectExpr("CAST('not a number' AS INT) AS x")
+    with pytest.raises(Exception):
+        publish_tables({"ok": spark.range(2).toDF("x"), "bad": failing}, root)
+    assert read_published(spark, root, "ok").count() == 2
+    assert version_paths(spark, root, "bad") == []
+
+
 def test_views_follow_the_newest_version(spark):
     root = fresh()
     publish_table(spark.createDataFrame([(1,)], "x int"), root, "v_table")
