@@ -32,16 +32,25 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def attach_group_count(df: DataFrame, keys: str | list[str], name: str) -> DataFrame:
-    """Add the number of rows sharing this row's ``keys`` (NULL is a group)."""
+def attach_group_count(
+    df: DataFrame, keys: str | list[str], name: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """Add the number of rows sharing this row's ``keys`` (NULL is a group).
+
+    ``counted`` may name a simpler plan with the same rows (say, the stored table that
+    ``df`` extends by row-preserving joins), so the counts need not repeat those joins.
+    """
     keys = _keys(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    counts = (df if counted is None else counted).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     return join_on_keys(df, counts, keys, "left")
 
 
-def peer_counts(df: DataFrame, keys: str | list[str], incl: str, excl: str) -> DataFrame:
-    """Partition size including this row (``incl``) and excluding it (``excl``)."""
-    out = attach_group_count(df, keys, incl)
+def peer_counts(
+    df: DataFrame, keys: str | list[str], incl: str, excl: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """Partition size including this row (``incl``) and excluding it (``excl``);
+    ``counted`` as in :func:`attach_group_count`."""
+    out = attach_group_count(df, keys, incl, counted)
     return out.withColumn(excl, F.col(incl) - F.lit(1))
 
 
@@ -116,7 +125,7 @@ def partition_share(df: DataFrame, part: list[str], whole: list[str], n_part: st
     """Sub-group size ``n_part`` (by ``part``), group size ``n_whole`` (by ``whole``) and
     ``pct`` = 100 x n_part / n_whole, exact to two decimals."""
     out = attach_group_count(df, whole, n_whole)
-    out = attach_group_count(out, part, n_part)
+    out = attach_group_count(out, part, n_part, counted=df)
     return out.withColumn(pct, percent_of(n_part, n_whole))
 
 

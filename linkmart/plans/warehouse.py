@@ -26,7 +26,7 @@ from linkmart.operators.analytics import (
     two_sided_share,
 )
 from linkmart.session import run_dir
-from linkmart.sources.tables import publish_tables, read_published, read_table
+from linkmart.sources.tables import publish_table, publish_tables, read_published, read_table
 
 ALBUM_COLUMNS = ["pair", "performer", "format", "title", "rel_date", "publisher", "manager"]
 # Declared maximum lengths, in characters, of the album staging table's text columns.
@@ -117,17 +117,20 @@ def album_context(stg: DataFrame) -> DataFrame:
     publisher and with the same manager, including and excluding the album itself."""
     out = previous_in_order(stg, "performer", "rel_date", "pair", "prev_rel_date")
     out = out.withColumn("months_since_prev_album", months_gap("rel_date", "prev_rel_date"))
+    # The joins above keep stg's rows one for one, so the counts are taken from stg.
     out = peer_counts(
         out,
         ["publisher", "release_year"],
         "albums_same_year_same_publisher_incl",
         "albums_same_year_same_publisher_excl",
+        counted=stg,
     )
     out = peer_counts(
         out,
         ["manager", "release_year"],
         "albums_same_year_same_manager_incl",
         "albums_same_year_same_manager_excl",
+        counted=stg,
     )
     return out.select(
         "pair", "performer", "title", "rel_date", "release_year", "publisher", "manager",
@@ -141,7 +144,7 @@ def manager_year_share(stg: DataFrame) -> DataFrame:
     """Per staged album: albums of its release year, those of its manager, and the
     manager's exact percentage of the year."""
     out = attach_group_count(stg, ["release_year"], "total_albums_year")
-    out = attach_group_count(out, ["manager", "release_year"], "manager_albums_that_year")
+    out = attach_group_count(out, ["manager", "release_year"], "manager_albums_that_year", counted=stg)
     out = out.withColumn(
         "pct_year_albums_by_this_manager", percent_of("manager_albums_that_year", "total_albums_year")
     )
@@ -204,7 +207,13 @@ def warehouse_build(spark: SparkSession, albums: DataFrame, tracks: DataFrame, o
 
 
 def staged_from(spark: SparkSession, root: str) -> DataFrame:
-    return stage_albums(read_table(spark, root, "albums"))[0]
+    """The staging table of the albums in ``root``, published once to a fresh folder
+    under the shared work folder and read back. The views join the staging table
+    back to its own group counts several times; reading a stored snapshot keeps each
+    of those branches a scan instead of a new validation of the raw albums."""
+    out = run_dir(spark, "albums_stg")
+    publish_table(stage_albums(read_table(spark, root, "albums"))[0], out, "albums_stg")
+    return read_published(spark, out, "albums_stg")
 
 
 def run_stage_albums(spark: SparkSession, root: str) -> DataFrame:
