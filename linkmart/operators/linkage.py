@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmart.functions.names import full_name, name_key
 from linkmart.functions.text import col_of, empty_as_null, strip_outer_whitespace
 from linkmart.operators.graph import expand, lang_is, triple_match
+from linkmart.session import shared_dir
 
 HUMAN_TYPE = "wd:entity/Q5"
 INSTANCE_OF = "wd:prop/direct/P31"
@@ -54,16 +55,13 @@ def entity_birth_years(triples: DataFrame) -> DataFrame:
 
 
 def _with_agreement(cands: DataFrame, years: DataFrame) -> DataFrame:
-    """Flag candidates (id, entity_id, record_year) whose entity has the record's year."""
-    hits = (
-        cands.select("id", "entity_id", "record_year")
-        .join(years, "entity_id", "inner")
-        .filter(F.col("year") == F.col("record_year"))
-        .select("id", "entity_id", F.lit(True).alias("agrees"))
-        .distinct()
-    )
-    out = cands.join(hits, ["id", "entity_id"], "left")
-    return out.withColumn("agrees", F.coalesce("agrees", F.lit(False)))
+    """Add ``agrees`` to candidates (id, entity_id, record_year, ...): whether the
+    entity has the record's birth year. One left join to the entity's few years and
+    one aggregation, so the candidates are read once."""
+    cols = cands.columns
+    joined = cands.join(years, "entity_id", "left")
+    hit = F.coalesce(F.col("year") == F.col("record_year"), F.lit(False))
+    return joined.groupBy(*cols).agg(F.max(hit).alias("agrees"))
 
 
 def reconcile_exact(records: DataFrame, triples: DataFrame) -> DataFrame:
@@ -107,7 +105,10 @@ def reconcile_fuzzy(
     entity's labels; candidates under ``threshold`` are dropped. The best (score, then
     birth-year agreement) wins; a tie on both is 'ambiguous'.
     """
-    keys = entity_keys(triples)
+    # Both inputs are read several times below: store them once.
+    shared_dir(records.sparkSession)
+    keys = entity_keys(triples).checkpoint()
+    records = records.select("id", "join_key", "record_year").checkpoint()
     ent_tokens = keys.select("entity_id", "key", F.explode(F.split("key", " ")).alias("tok"))
     usable = (
         ent_tokens.groupBy("tok")
@@ -129,9 +130,12 @@ def reconcile_fuzzy(
         .filter(F.col("score") >= threshold)
     )
     best = _with_agreement(best, entity_birth_years(triples))
+    # A record's candidates are bounded (its tokens times max_block, plus namesakes
+    # of its key), so ranking them within the record is a small window.
     rank_key = F.struct(F.col("score"), F.col("agrees"))
-    top = best.groupBy("id").agg(F.max(rank_key).alias("__top"))
-    at_top = best.join(top, "id").filter(rank_key == F.col("__top"))
+    at_top = best.withColumn("__top", F.max(rank_key).over(Window.partitionBy("id"))).filter(
+        rank_key == F.col("__top")
+    )
     per = at_top.groupBy("id").agg(
         F.count(F.lit(1)).alias("__n"), F.min("entity_id").alias("__e"), F.max("score").alias("score")
     )
