@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkmart.functions.text import like_pattern_contains
-from linkmart.operators.analytics import cumulative_count_asof, previous_in_order, top_k_with_ties
+from linkmart.operators.analytics import (
+    cumulative_count_asof,
+    previous_in_order,
+    single_valued_groups,
+    top_k_with_ties,
+    two_sided_share,
+)
 from linkmart.operators.constraints import delete_cascade, delete_set_null
 from linkmart.operators.joins import interval_overlap_pairs, join_any_key, lookup_all, lookup_first, point_in_interval
 from linkmart.operators.skew import salted_join
@@ -237,3 +243,35 @@ def test_substitute_chains_equal_walks(spark, pointers):
     flores = spark.createDataFrame(sorted(pointers.items()), "nombre_flor string, flor_sustituta string")
     got = {r.nombre_flor: (r.end_flor, r.length, r.cycles) for r in substitute_chains(flores).collect()}
     assert got == {k: _walk(pointers, k) for k in pointers}
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(keys, st.one_of(st.none(), st.sampled_from(["x", "y"]))), max_size=14))
+def test_two_sided_share_equals_counting(spark, rows):
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = ordered(two_sided_share(df, "a", "b").select("a", "b", "cnt", "total_a", "total_b").collect())
+    pairs = {(a, b) for a, b in rows if a is not None and b is not None}
+    want = ordered(
+        (
+            a,
+            b,
+            sum(1 for r in rows if r == (a, b)),
+            sum(1 for ra, _ in rows if ra == a),
+            sum(1 for _, rb in rows if rb == b),
+        )
+        for a, b in pairs
+    )
+    assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["c1", "c2", "c3"]), st.one_of(st.none(), st.sampled_from(["p", "q"]))), max_size=12))
+def test_single_valued_groups_equal_set_check(spark, rows):
+    df = spark.createDataFrame(rows, "k string, v string")
+    got = ordered(single_valued_groups(df, "k", "v", "value", "n").collect())
+    want = []
+    for k in {k for k, _ in rows}:
+        values = {v for rk, v in rows if rk == k and v is not None}
+        if len(values) == 1:
+            want.append((k, values.pop(), sum(1 for rk, _ in rows if rk == k)))
+    assert got == ordered(want)
