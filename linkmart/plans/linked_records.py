@@ -15,9 +15,9 @@ from linkmart.functions.names import full_name, name_key
 from linkmart.operators.graph import distinct_triples
 from linkmart.operators.joins import lookup_all, lookup_first
 from linkmart.operators.linkage import enrich, leading_year, reconcile_exact, reconcile_fuzzy
-from linkmart.plans.graph_queries import PROFILE_COLUMNS, category_profiles
+from linkmart.plans.graph_queries import category_profiles
 from linkmart.session import run_dir
-from linkmart.sources.records import csv_exchange, export_dataset
+from linkmart.sources.records import csv_exchange
 from linkmart.sources.tables import LAUREATE_SCHEMA, publish_table, read_published, read_table
 
 # Prize category codes and the category names they stand for.
