@@ -275,3 +275,22 @@ def test_single_valued_groups_equal_set_check(spark, rows):
         if len(values) == 1:
             want.append((k, values.pop(), sum(1 for rk, _ in rows if rk == k)))
     assert got == ordered(want)
+
+
+@SETTINGS
+@given(
+    left=st.lists(keys, max_size=6),
+    right=st.lists(st.tuples(keys, st.one_of(st.none(), st.sampled_from(["x", "y", "z"])), st.one_of(st.none(), st.integers(0, 3))), max_size=10),
+)
+def test_all_matches_join_in_first_seen_order(spark, left, right):
+    ldf = spark.createDataFrame([(i, k) for i, k in enumerate(left)], "lid int, k string")
+    rdf = spark.createDataFrame(right, "k string, v string, o int")
+    got = {r.lid: r.vs for r in lookup_all(ldf, rdf, "k", "v", ["o"], "vs").collect()}
+    for lid, k in enumerate(left):
+        first = {}
+        for rk, v, o in right:
+            if k is not None and rk == k and v is not None:
+                pos = (o is None, o if o is not None else 0)
+                first[v] = min(first.get(v, pos), pos)
+        ordered_values = [v for v, _ in sorted(first.items(), key=lambda item: (item[1], item[0]))]
+        assert got[lid] == ("; ".join(ordered_values) if ordered_values else None)
