@@ -85,6 +85,29 @@ def _drawn(chance: Column, total: Column, marked: Column, draws: Column) -> Colu
     return let(F.transform(F.sequence(low, high), weight), pick)
 
 
+def _left_half(share: Column, seed: int):
+    """How many of each source's blocks the left half of a node draws, given the node's total."""
+
+    def step(state: Column, quota: Column) -> Column:
+        chance = F.pmod(F.xxhash64(F.lit(seed), "low", "high", quota["source"]), F.lit(1 << 30)) / (1 << 30)
+        after = lambda k: F.struct(
+            (state["total"] - quota["n"]).alias("total"),
+            (state["draws"] - k).alias("draws"),
+            F.array_append(state["left"], k).alias("left"),
+        )
+        return let(_drawn(chance, state["total"], quota["n"], state["draws"]), after)
+
+    def split(total: Column) -> Column:
+        start = F.struct(
+            total.alias("total"),
+            F.round(total * share).cast("int").alias("draws"),
+            F.array().cast("array<int>").alias("left"),
+        )
+        return F.aggregate("quotas", start, step)["left"]
+
+    return split
+
+
 def shard_quotas(targets: DataFrame, shards: int, seed: int) -> DataFrame:
     """``shard, source, first, last``: the blocks of each source's line that each shard takes."""
     blocks = F.ceil(F.col("target") / BLOCK_WORDS).cast("int")
@@ -97,27 +120,7 @@ def shard_quotas(targets: DataFrame, shards: int, seed: int) -> DataFrame:
         middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
         share = (middle - F.col("low")) / (F.col("high") - F.col("low"))
 
-        def split(total: Column, middle=middle, share=share) -> Column:
-            def step(state: Column, quota: Column) -> Column:
-                chance = F.pmod(F.xxhash64(F.lit(seed), "low", "high", quota["source"]), F.lit(1 << 30)) / (1 << 30)
-                k = _drawn(chance, state["total"], quota["n"], state["draws"])
-                return let(
-                    k,
-                    lambda k: F.struct(
-                        (state["total"] - quota["n"]).alias("total"),
-                        (state["draws"] - k).alias("draws"),
-                        F.array_append(state["left"], k).alias("left"),
-                    ),
-                )
-
-            start = F.struct(
-                total.alias("total"),
-                F.round(total * share).cast("int").alias("draws"),
-                F.array().cast("array<int>").alias("left"),
-            )
-            return F.aggregate("quotas", start, step)["left"]
-
-        halves = node.withColumn("middle", middle).withColumn("left", let(count(F.col("quotas")), split))
+        halves = node.withColumn("middle", middle).withColumn("left", let(count(F.col("quotas")), _left_half(share, seed)))
         part = lambda low, high, n: F.struct(
             low.alias("low"),
             high.alias("high"),
@@ -133,6 +136,11 @@ def shard_quotas(targets: DataFrame, shards: int, seed: int) -> DataFrame:
     return leaves.select("shard", "source", (upto - F.col("n")).alias("first"), (upto - 1).alias("last")).where("first <= last")
 
 
+def _key(seed: int, id_col: str, text_col: str) -> Column:
+    """What a row's place in its source's line depends on."""
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.crc32(or_empty(text_col)))
+
+
 def plan_mix(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0
 ) -> DataFrame:
@@ -142,7 +150,7 @@ def plan_mix(
     the words taken from its start, the output shard and the place within it.
     """
     shared_dir(docs.sparkSession)
-    key = F.xxhash64(F.lit(seed), F.col(id_col), F.crc32(or_empty(text_col)))
+    key = _key(seed, id_col, text_col)
     sizes = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
@@ -190,5 +198,24 @@ def plan_mix(
     )
 
 
+def mix_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0
+) -> DataFrame:
+    """The rows that the mix takes, repeats included, one file part per shard and in its order.
+
+    The text at which a pass reaches its target keeps only the words that are taken.
+    """
+    plan = plan_mix(docs, id_col, text_col, source_col, seed).dropDuplicates([id_col, "key"])
+    plan = plan.select(F.col(id_col).alias("of"), F.col("key").alias("of_key"), "size", F.explode("takes").alias("take"))
+    same = (docs[id_col] == plan["of"]) & (_key(seed, id_col, text_col) == plan["of_key"])
+    whole = F.col("take.words") == F.col("size")
+    first = F.array_join(F.slice(words(F.col(text_col)), F.lit(1), F.col("take.words").cast("int")), " ")
+    text = F.when(whole, F.col(text_col)).otherwise(first)
+    rows = docs.join(plan, same).select(
+        *[text.alias(c) if c == text_col else docs[c] for c in docs.columns], "take.shard", "take.place"
+    )
+    return rows.repartition("shard").sortWithinPartitions("shard", "place").select(*docs.columns)
+
+
 def run_mixing(spark: SparkSession, root: str) -> DataFrame:
     return plan_mix(read_table(spark, root, "documents")).drop("key")

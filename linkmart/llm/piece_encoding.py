@@ -17,13 +17,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmart.llm.text import read_table
@@ -37,6 +37,9 @@ DROPOUT, VARIANTS = 0.1, 3
 NEVER = 1 << 40
 #: Words whose cuts a task keeps; it starts anew when there are more.
 KEPT_WORDS = 400_000
+#: Texts that a task encodes at a time.
+SLICE_ROWS = 256
+NOTHING = np.zeros(0, np.int32)
 #: A word with the spaces before it, or a blank by itself. No piece goes on past a word; very
 #: long words and runs of spaces are cut up first, which bounds the work on each.
 PART = re.compile(r" {0,16}[^ \n\t]{1,64}|[ \n\t]")
@@ -44,11 +47,13 @@ PART = re.compile(r" {0,16}[^ \n\t]{1,64}|[ \n\t]")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``ranks``: id and merge order of each piece; ``bytes_of``: what each id decodes to."""
+    """``ranks``: id of each piece, in merge order; ``bytes_of``: what each id decodes to;
+    ``cuts``: those that a process has made so far."""
 
     ranks: dict[str, int]
     byte_ids: list[int]
     bytes_of: list[bytes]
+    cuts: dict = field(default_factory=dict, compare=False)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -116,26 +121,44 @@ def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.bytes_of.__getitem__, ids)).decode()[1:]
 
 
-def encode_pieces(text: Column, id_: Column, vocabulary: Vocabulary, seed: int = 0, dropout: float = DROPOUT) -> Column:
-    """Ids of each text, and whether they decode to it: a struct of ``ids`` and ``lossless``."""
+def encode_pieces(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    seed: int = 0,
+    dropout: float = DROPOUT,
+) -> DataFrame:
+    """Per row: its id, ``pieces`` (ids), and ``lossless``: whether they decode to the text.
+
+    The vocabulary is a broadcast value, which a worker process holds across its tasks; the cuts
+    of frequent words stay with it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        kept = known.cuts.setdefault((seed, dropout), {})
+        for rows in (part for batch in batches for part in sliced(batch)):
+            texts = rows["text"].to_pylist()
+            starts = rows["start"].to_pylist()
+            ids = [encode(t, known, s, seed, dropout, kept) if t else NOTHING for t, s in zip(texts, starts, strict=True)]
+            same = [not t or decode(i.tolist(), known) == t for t, i in zip(texts, ids, strict=True)]
+            offsets = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
+            absent = pa.array([t is None for t in texts])
+            pieces = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)), mask=absent)
+            yield pa.RecordBatch.from_arrays([rows["id"], pieces, pa.array(same)], ["id", "pieces", "lossless"])
+
+    start = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)).cast("int")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), start.alias("start"))
+    return rows.mapInArrow(encoded, "id long, pieces array<int>, lossless boolean").withColumnRenamed("id", id_col)
 
-    @F.pandas_udf("ids array<int>, lossless boolean")
-    def encoded(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        kept: dict = {}
-        for texts, starts in batches:
-            ids = [
-                None if t is None else encode(t, vocabulary, s, seed, dropout, kept) if t else np.zeros(0, np.int32)
-                for t, s in zip(texts, starts.tolist(), strict=True)
-            ]
-            same = [t is None or not t or decode(i.tolist(), vocabulary) == t for t, i in zip(texts, ids, strict=True)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "lossless": same})
 
-    return encoded(text, F.pmod(F.xxhash64(id_), F.lit(1 << 20)).cast("int"))
+def sliced(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, SLICE_ROWS) for i in range(0, batch.num_rows, SLICE_ROWS))
 
 
 def run_piece_encoding(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
-    """``doc_id, n_pieces, pieces, lossless`` of every document; ``model`` is a model file."""
+    """``doc_id, pieces, lossless, n_pieces`` of every document; ``model`` is a model file."""
     vocabulary = Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    done = docs.select("doc_id", encode_pieces(F.col("text"), F.col("doc_id"), vocabulary).alias("e"))
-    return done.select("doc_id", F.size("e.ids").cast("long").alias("n_pieces"), F.col("e.ids").alias("pieces"), "e.lossless")
+    return encode_pieces(read_table(spark, root, "documents"), vocabulary).withColumn("n_pieces", F.size("pieces"))
