@@ -120,14 +120,18 @@ def _later(rows: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id, ``n_words``, ``n_removed``, and ``kept``: the words left, joined by spaces."""
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    stretches = texts.where("id is not null").mapInPandas(_stretches, ROWS)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Both joins below read the same rows, so that Spark shuffles the texts once.
+    texts = rows.where("id is not null")
+    stretches = texts.mapInPandas(_stretches, ROWS)
     marks = _later(stretches).where("again or mixed").checkpoint()
     open_ = marks.where("not again").groupBy("id").agg(F.collect_list("span").alias("open"))
     windows = _later(texts.join(open_, "id").mapInPandas(_windows, ROWS)).where("again")
     spans = marks.where("again").select("id", "span").union(windows.select("id", "span"))
     spans = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
-    done = texts.join(spans, "id", "left").mapInPandas(_kept, "id long, n_words long, n_removed long, kept string")
+    marked = texts.join(spans, "id", "left").select("id", "text", "spans")
+    unnamed = rows.where("id is null").withColumn("spans", F.lit(None).cast("array<bigint>"))
+    done = marked.union(unnamed).mapInPandas(_kept, "id long, n_words long, n_removed long, kept string")
     return done.withColumnRenamed("id", id_col)
 
 
