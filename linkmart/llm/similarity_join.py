@@ -7,8 +7,8 @@ candidates that the long ones could still lift over the bound are looked up in t
 
 Candidates come from buckets of min-hashes: a linked pair shares none of its ``BANDS`` with a
 chance below one in a million. Equal sets are one candidate. Within a bucket all members are
-first searched for with the least one as query, which joins groups of copies without pairing
-them all; only members that are then still in different classes are compared with each other.
+first searched for with the least one as query, which joins most groups of copies at once. Where
+members are then still in different classes, blocks of them are searched with each other.
 
 Defined results: NULL or empty texts have no shingles and a class of their own; texts of fewer
 words than a shingle are one shingle; words are compared in lower case (A-Z). Rows that repeat
@@ -35,6 +35,8 @@ BANDS, BAND_ROWS = 51, 5
 FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 #: Weight of a binary look-up against a step of the merge, in choosing how many lists are long.
 PROBE_COST = 0.02
+#: Documents in a block of a group that is searched in parts.
+BLOCK = 1000
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -71,34 +73,60 @@ def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": docs["id"], "shingles": [s.tobytes() for s in shingle_sets(docs["text"].tolist())]})
 
 
-def occurring(query: np.ndarray, candidates: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
-    """Which candidates are at least ``percent`` similar to ``query``; all sets are sorted."""
-    sizes = np.array([len(c) for c in candidates])
-    needed = -(-percent * (len(query) + sizes) // (100 + percent))
-    tokens = np.concatenate(candidates)
-    of = np.repeat(np.arange(len(candidates)), sizes)
-    place = np.minimum(np.searchsorted(query, tokens), len(query) - 1)
-    hit = query[place] == tokens
-    place, of = place[hit], of[hit]
-    lengths = np.bincount(place, minlength=len(query))
-    bound = int(needed.min())
-    n_long = min(int(bound / (PROBE_COST * np.log2(lengths.max() + 2) + 1)), bound - 1)
-    is_long = np.zeros(len(query), bool)
-    is_long[np.argsort(-lengths, kind="stable")[:n_long]] = True
-    counts = np.bincount(of[~is_long[place]], minlength=len(candidates))
-    long_tokens = query[is_long]
-    for c in np.flatnonzero(counts + n_long >= needed):
-        at = np.minimum(np.searchsorted(candidates[c], long_tokens), sizes[c] - 1)
-        counts[c] += np.count_nonzero(candidates[c][at] == long_tokens)
-    return counts >= needed
+class InvertedLists:
+    """Per shingle of a collection of sets, the places of the sets that hold it, in order."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self.places = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.shingles, self.starts = np.unique(shingles[order], return_index=True)
+        self.ends = np.append(self.starts[1:], len(shingles))
+
+    def search(self, query: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+        """Places of the sets that are at least ``percent`` similar to ``query``."""
+        needed = -(-percent * (len(query) + self.sizes) // (100 + percent))
+        at = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
+        at = at[self.shingles[at] == query]
+        lengths = self.ends[at] - self.starts[at]
+        at = at[np.argsort(lengths, kind="stable")]
+        bound = int(needed.min())
+        if len(at) < bound:
+            return at[:0]
+        n_long = min(int(bound / (PROBE_COST * np.log2(lengths.max() + 2) + 1)), bound - 1)
+        short, long = at[: len(at) - n_long], at[len(at) - n_long :]
+        n = self.ends[short] - self.starts[short]
+        merged = self.places[np.repeat(self.starts[short] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        counts = np.bincount(merged, minlength=len(self.sizes))
+        left = np.flatnonzero((counts > 0) & (counts + n_long >= needed))
+        for k in long if len(left) else ():
+            held = self.places[self.starts[k] : self.ends[k]]
+            counts[left] += held[np.minimum(np.searchsorted(held, left), len(held) - 1)] == left
+        return left[counts[left] >= needed[left]]
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         for a, group in rows.groupby("a", sort=False):
-            query = np.frombuffer(group["query"].iloc[0], np.uint64)
-            found = occurring(query, [np.frombuffer(s, np.uint64) for s in group["shingles"]])
-            yield pd.DataFrame({"a": a, "b": group["b"][found]})
+            lists = InvertedLists([np.frombuffer(s, np.uint64) for s in group["shingles"]])
+            found = lists.search(np.frombuffer(group["query"].iloc[0], np.uint64))
+            yield pd.DataFrame({"a": a, "b": group["b"].to_numpy()[found]})
+
+
+def _search_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the classes of two blocks, or within one if there is only that."""
+    blocks = [part.reset_index(drop=True) for _, part in rows.groupby("block")]
+    if len(blocks) == 1 and rows["low"].iloc[0] != rows["high"].iloc[0]:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    indexed = blocks[-1]
+    lists = InvertedLists([np.frombuffer(s, np.uint64) for s in indexed["shingles"]])
+    ids, classes, out = indexed["id"].to_numpy(), indexed["class"].to_numpy(), []
+    for query in blocks[0].itertuples():
+        found = lists.search(np.frombuffer(query.shingles, np.uint64))
+        found = found[classes[found] != query.cls]
+        out += [(query.id, b) for b in ids[found].tolist()]
+    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -108,6 +136,24 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_b.join(queries, "a").select("a", "b", "query", "shingles").mapInPandas(_search, "a long, b long")
 
 
+def _linked_across(member: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members (``band, id, class``) that share a bucket but no class.
+
+    Buckets that share members form a group. Its members are dealt into blocks of about
+    ``BLOCK``, and each pair of blocks is searched by one task, so neither a task nor the number
+    of rows grows with the pairs of a group.
+    """
+    least = member.groupBy("band").agg(F.min("id").alias("b"))
+    groups = connected_components(member.join(least, "band").select(F.col("id").alias("a"), "b"))
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = member.select("id", "class").distinct().join(groups.withColumnRenamed("node", "id"), "id").join(sizes, "component")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).join(sets, "id")
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("component", "id", "class", F.col("class").alias("cls"), "block", "shingles",
+                       F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return rows.groupBy("component", "low", "high").applyInPandas(_search_block, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``, the least id reachable by links."""
     shared_dir(docs.sparkSession)
@@ -132,14 +178,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     mixed = member.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     member = member.join(mixed.select("band"), "band").checkpoint()
-    a, b = member.alias("a"), member.alias("b")
-    apart = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.class") < F.col("b.class")))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
-        .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    )
-    joined = connected_components(links.union(_linked(apart, sets)).union(equal))
+    joined = connected_components(links.union(_linked_across(member, sets)).union(equal))
     return (
         sketches.join(joined.withColumnRenamed("node", "id"), "id", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
