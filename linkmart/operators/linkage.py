@@ -95,13 +95,13 @@ def reconcile_exact(records: DataFrame, triples: DataFrame) -> DataFrame:
 
 
 def reconcile_fuzzy(
-    records: DataFrame, triples: DataFrame, max_block: int = 50, threshold: float = 0.8
+    records: DataFrame, triples: DataFrame, max_block: int | None = None, threshold: float = 0.8
 ) -> DataFrame:
     """(id, entity_id, score, status) per record of (id, join_key, record_year).
 
     Candidates are human entities whose label key equals the record's key or shares a
-    key token with it, tokens held by more than ``max_block`` entities being too
-    common to block on. score = 1 - levenshtein / longer key length, the best over an
+    key token with it, tokens held by more than ``max_block`` entities, if given,
+    being too common to block on. score = 1 - levenshtein / longer key length, the best over an
     entity's labels; candidates under ``threshold`` are dropped. The best (score, then
     birth-year agreement) wins; a tie on both is 'ambiguous'.
     """
@@ -113,7 +113,7 @@ def reconcile_fuzzy(
     usable = (
         ent_tokens.groupBy("tok")
         .agg(F.count_distinct("entity_id").alias("n_ent"))
-        .filter(F.col("n_ent") <= max_block)
+        .filter(F.lit(True) if max_block is None else F.col("n_ent") <= max_block)
         .select("tok")
     )
     recs = records.filter(F.col("join_key") != "").select("id", "join_key", "record_year")

@@ -127,7 +127,7 @@ def reconcile_people(laureates: DataFrame, triples: DataFrame) -> DataFrame:
 
 
 def reconcile_people_fuzzy(laureates: DataFrame, triples: DataFrame) -> DataFrame:
-    return reconcile_fuzzy(reconcile_records(laureates), triples)
+    return reconcile_fuzzy(reconcile_records(laureates), triples, max_block=50)
 
 
 def enrich_people(laureates: DataFrame, triples: DataFrame) -> DataFrame:

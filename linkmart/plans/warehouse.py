@@ -267,66 +267,6 @@ SELECT v.*, CAST(year(rel_date) AS INTEGER) AS release_year
 FROM v WHERE pair IN (SELECT pair FROM v GROUP BY pair HAVING count(*) = 1)
 """
 
-ALBUM_CONTEXT_SQL = f"""
-WITH stg AS ({STAGED_ALBUMS_SQL}),
-p AS (
-  SELECT s.*, lag(rel_date) OVER (PARTITION BY performer ORDER BY rel_date, pair) AS prev_rel_date
-  FROM stg s),
-m AS (
-  SELECT p.*,
-    CASE WHEN prev_rel_date IS NULL THEN NULL ELSE
-      12 * (year(rel_date) - year(prev_rel_date)) + (month(rel_date) - month(prev_rel_date))
-      + CASE WHEN day(rel_date) = day(prev_rel_date)
-               OR (rel_date = last_day(rel_date) AND prev_rel_date = last_day(prev_rel_date))
-             THEN 0 ELSE (day(rel_date) - day(prev_rel_date)) / 31.0 END
-    END AS mb
-  FROM p)
-SELECT pair, performer, title, rel_date, release_year, publisher, manager, prev_rel_date,
-  CAST(CASE WHEN mb IS NULL THEN NULL WHEN mb >= 0 THEN floor(mb + 0.5) ELSE -floor(-mb + 0.5) END AS INTEGER)
-    AS months_since_prev_album,
-  count(*) OVER (PARTITION BY publisher, release_year) AS albums_same_year_same_publisher_incl,
-  count(*) OVER (PARTITION BY publisher, release_year) - 1 AS albums_same_year_same_publisher_excl,
-  count(*) OVER (PARTITION BY manager, release_year) AS albums_same_year_same_manager_incl,
-  count(*) OVER (PARTITION BY manager, release_year) - 1 AS albums_same_year_same_manager_excl
-FROM m
-"""
-
-MANAGER_YEAR_SHARE_SQL = f"""
-WITH stg AS ({STAGED_ALBUMS_SQL}),
-c AS (
-  SELECT pair, title, rel_date, release_year, manager,
-    count(*) OVER (PARTITION BY release_year) AS total_albums_year,
-    count(*) OVER (PARTITION BY manager, release_year) AS manager_albums_that_year
-  FROM stg)
-SELECT *, CAST(CAST((20000 * manager_albums_that_year + total_albums_year) // (2 * total_albums_year) AS DECIMAL(20,0)) / 100
-  AS DECIMAL(5,2)) AS pct_year_albums_by_this_manager
-FROM c
-"""
-
-MANAGER_PUBLISHER_SHARES_SQL = f"""
-WITH stg AS ({STAGED_ALBUMS_SQL}),
-pc AS (SELECT manager, publisher, count(*) AS albums_cnt FROM stg GROUP BY manager, publisher),
-tm AS (SELECT manager, count(*) AS total_mgr FROM stg GROUP BY manager),
-tp AS (SELECT publisher, count(*) AS total_pub FROM stg GROUP BY publisher)
-SELECT pc.manager, pc.publisher, albums_cnt, total_mgr, total_pub,
-  CAST(CAST((20000 * albums_cnt + total_mgr) // (2 * total_mgr) AS DECIMAL(20,0)) / 100 AS DECIMAL(5,2))
-    AS pct_of_manager_published_by_this_publisher,
-  CAST(CAST((20000 * albums_cnt + total_pub) // (2 * total_pub) AS DECIMAL(20,0)) / 100 AS DECIMAL(5,2))
-    AS pct_of_publisher_managed_by_this_manager
-FROM pc JOIN tm ON pc.manager = tm.manager JOIN tp ON pc.publisher = tp.publisher
-"""
-
-ALBUM_TRACKS_INFO_SQL = f"""
-WITH stg AS ({STAGED_ALBUMS_SQL}),
-t AS (SELECT rtrim(pair) AS pair, rec_date FROM tracks)
-SELECT a.pair, a.title, a.rel_date,
-  (SELECT count(*) FROM t WHERE t.pair = a.pair) AS tracks_in_album,
-  (SELECT count(*) FROM t JOIN stg s2 ON t.pair = s2.pair
-    WHERE s2.performer = a.performer AND t.rec_date IS NOT NULL AND t.rec_date <= a.rel_date)
-    AS performer_recordings_upto_album_date
-FROM stg a
-"""
-
 ALBUM_RULE_VIOLATIONS_SQL = """
 WITH c AS (
   SELECT nullif(rtrim(pair), '') AS pair, nullif(performer, '') AS performer,

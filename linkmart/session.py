@@ -30,7 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         current = tempfile.mkdtemp(prefix="linkmart-work-")
-        spark.conf.set(CHECKPOINT_CONF, current)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

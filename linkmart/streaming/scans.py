@@ -55,13 +55,13 @@ def keep_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def read_scan_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Scan files under ``source`` as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(SCAN_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def read_scan_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Scan files under ``source`` as a stream, oldest file first, all that are there at once
+    unless ``files_per_batch`` says otherwise."""
+    reader = spark.readStream.schema(SCAN_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def earliest_arrivals(scans: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def run_scan_stream(
     spark: SparkSession,
     source: str,
     out_root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     late_after_hours: float = LATE_AFTER_HOURS,
     fail_on: Callable[[int], bool] | None = None,
 ) -> ScanLog:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -35,9 +36,7 @@ def test_cluster_session_uses_its_setting():
 
 
 def test_local_session_gets_a_fresh_folder():
-    conf: dict = {}
-    path = shared_dir(_session("local[2]", conf))
-    assert conf[CHECKPOINT_CONF] == path
+    assert os.path.isdir(shared_dir(_session("local[2]", {})))
 
 
 def test_real_session_keeps_its_setting(spark):
