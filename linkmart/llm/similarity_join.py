@@ -178,7 +178,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     mixed = member.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     member = member.join(mixed.select("band"), "band").checkpoint()
-    joined = connected_components(links.union(_linked_across(member, sets)).union(equal))
+    known = classes.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    joined = connected_components(known.union(_linked_across(member, sets)).union(equal))
     return (
         sketches.join(joined.withColumnRenamed("node", "id"), "id", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

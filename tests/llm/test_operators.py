@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from linkmart.llm.components import connected_components
 from linkmart.llm import (
     language_id,
     line_dedup,
@@ -170,3 +171,12 @@ def test_empty_tables(spark):
     assert mixing.plan_mix(none).count() == 0
     assert language_id.identify_language(none, {}).count() == 0
     assert personal_data.find_personal_data(none, personal_data.train_span_classifier(none)).count() == 0
+
+
+@pytest.mark.parametrize("last_edges", [0, 5, 10**6])
+def test_components_join_chains_stars_and_loops(spark, last_edges):
+    chain = [(i, i + 1) for i in range(12)]
+    star = [(40, i) for i in range(30, 40)]
+    edges = spark.createDataFrame([*chain, *chain, *star, (50, 50)], "a long, b long")
+    found = {r["node"]: r["component"] for r in connected_components(edges, last_edges).collect()}
+    assert found == dict.fromkeys(range(13), 0) | dict.fromkeys(range(30, 41), 30)
