@@ -35,6 +35,14 @@ def fold_accents(c: Column) -> Column:
     return out
 
 
+def fingerprint(c: str | Column) -> Column:
+    """Key that ignores case, accents, punctuation, word order and repeated words; '' when
+    nothing is left, NULL for NULL."""
+    letters = F.regexp_replace(fold_accents(F.lower(col_of(c))), r"[^\p{L}\p{Nd}\s]", "")
+    tokens = F.filter(F.split(letters, r"\s+"), lambda t: t != "")
+    return F.array_join(F.array_sort(F.array_distinct(tokens)), " ")
+
+
 def name_key(c: str | Column) -> Column:
     """Normalised join key of a name; '' when nothing of it is a letter, NULL for NULL."""
     s = F.lower(col_of(c))

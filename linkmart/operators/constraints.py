@@ -18,40 +18,26 @@ def as_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def check_not_null(df: DataFrame, table: str, key: str, cols: list[str]) -> DataFrame:
-    """(table, rule 'not_null:<col>', key) for every NULL (or empty text) value."""
-    parts = []
-    for c in cols:
-        missing = F.col(c).isNull()
-        if dict(df.dtypes)[c] == "string":
-            missing = missing | (F.col(c) == "")
-        parts.append(
-            df.filter(missing).select(
-                F.lit(table).alias("table_name"), F.lit(f"not_null:{c}").alias("rule"), as_text(F.col(key)).alias("key")
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
-def check_max_length(df: DataFrame, table: str, key: str, limits: dict[str, int]) -> DataFrame:
-    """(table, rule 'length:<col>', key) for text longer than its declared limit."""
-    parts = [
-        df.filter(F.length(c) > n).select(
-            F.lit(table).alias("table_name"), F.lit(f"length:{c}").alias("rule"), as_text(F.col(key)).alias("key")
-        )
-        for c, n in limits.items()
+def broken_rules(
+    df: DataFrame,
+    not_null: list[str],
+    lengths: dict[str, int],
+    precision: dict[str, tuple[int, int]],
+    checks: dict[str, Column],
+) -> Column:
+    """Names of the row rules that a row of ``df`` breaks, all found in one scan: mandatory
+    columns (empty text counts as missing), text lengths, numbers that do not fit
+    DECIMAL(p, s), and named conditions that are FALSE (NULL passes)."""
+    types = dict(df.dtypes)
+    missing = {c: F.col(c).isNull() | (F.col(c) == "") if types[c] == "string" else F.col(c).isNull() for c in not_null}
+    rules = [(f"not_null:{c}", bad) for c, bad in missing.items()]
+    rules += [(f"length:{c}", F.length(c) > n) for c, n in lengths.items()]
+    rules += [
+        (f"precision:{c}", F.col(c).isNotNull() & F.expr(f"try_cast(`{c}` AS DECIMAL({p},{s}))").isNull())
+        for c, (p, s) in precision.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def check_decimal_fits(df: DataFrame, table: str, key: str, specs: dict[str, tuple[int, int]]) -> DataFrame:
-    """(table, rule 'precision:<col>', key) for numbers that do not fit DECIMAL(p, s)."""
-    parts = [
-        df.filter(F.col(c).isNotNull() & F.expr(f"try_cast(`{c}` AS DECIMAL({p},{s}))").isNull())
-        .select(F.lit(table).alias("table_name"), F.lit(f"precision:{c}").alias("rule"), as_text(F.col(key)).alias("key"))
-        for c, (p, s) in specs.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    rules += [(f"check:{name}", ~ok) for name, ok in checks.items()]
+    return F.filter(F.array(*[F.when(bad, F.lit(rule)) for rule, bad in rules]), lambda rule: rule.isNotNull())
 
 
 def duplicate_keys(df: DataFrame, cols: list[str], include_null: bool = True) -> DataFrame:

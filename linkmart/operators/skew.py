@@ -1,11 +1,8 @@
-"""Hot-key handling for joins whose work per key grows with both sides.
-
-An equi-join with a residual condition (a pattern match, a range) compares every
-left row of a key with every right row of that key, all in one task. When one key
-holds a large share of the left rows, those rows are spread over ``salts`` tasks
-and the right rows of that key are copied to each of them; other keys are joined
-as they are. Hot keys are found by one partial aggregation and capped at
-``max_keys`` (the largest first), so the broadcast list has a fixed size bound.
+"""Joins whose work per key grows with both sides.
+
+An equi-join with a residual condition (a pattern match, a range) compares every left row
+of a key with every right row of that key, all in one task. Here the left rows of each key
+are dealt over a fixed number of tasks and the right rows are copied to each of them.
 """
 
 from __future__ import annotations
@@ -15,11 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 1000) -> DataFrame:
-    """At most ``max_keys`` key values held by more than ``min_rows`` rows."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > min_rows)
-    return counts.orderBy(F.col("__n").desc()).limit(max_keys).select(*keys)
+SALTS = 16
 
 
 def salted_join(
@@ -29,24 +22,16 @@ def salted_join(
     right_keys: list[str],
     residual: Column,
     how: str = "inner",
-    salts: int = 16,
-    min_rows: int = 100_000,
-    max_keys: int = 1000,
+    salts: int = SALTS,
 ) -> DataFrame:
-    """``left.join(right, keys equal and residual, how)`` with hot left keys split.
+    """``left.join(right, keys equal and residual, how)`` with every left key split.
 
     Valid for inner, left outer, left semi and left anti joins: every left row still
-    meets every right row of its key, once.
+    meets every right row of its key, once. ``right`` should be the smaller side.
     """
-    hot = hot_keys(left, left_keys, min_rows, max_keys).withColumn("__hot", F.lit(True))
-    hot_l = F.broadcast(hot)
-    hot_r = F.broadcast(hot.select(*[F.col(lk).alias(rk) for lk, rk in zip(left_keys, right_keys)], "__hot"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
-    l = left.join(hot_l, left_keys, "left").withColumn(
-        "__salt_l", F.when(F.col("__hot"), spread.cast("int")).otherwise(F.lit(0))
-    ).drop("__hot")
-    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    r = right.join(hot_r, right_keys, "left").withColumn("__salt_r", F.explode(copies)).drop("__hot")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)).cast("int")
+    l = left.withColumn("__salt_l", spread)
+    r = right.withColumn("__salt_r", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     cond = reduce(lambda a, b: a & b, [l[lk] == r[rk] for lk, rk in zip(left_keys, right_keys)])
     out = l.join(r, cond & (l["__salt_l"] == r["__salt_r"]) & residual, how)
     return out.drop("__salt_l", "__salt_r")

@@ -1,8 +1,10 @@
-"""Florist catalogue: every declared rule checked table-wide, and substitute chains.
+"""Florist catalogue: every declared rule checked table-wide, a build of the constrained
+tables, and substitute chains.
 
 Tables: ``flores`` (flowers, keyed by name, with an optional substitute flower),
 ``ramos`` (bouquets, keyed by reference, unique name, priced, available in a date
-range) and ``racimos`` (composition: units of a flower in a bouquet).
+range) and ``racimos`` (composition: units of a flower in a bouquet). They arrive in one
+extract, whose column ``tabla`` names the table of a row.
 """
 
 from __future__ import annotations
@@ -10,17 +12,13 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmart.operators.constraints import (
-    check_decimal_fits,
-    check_foreign_key,
-    check_max_length,
-    check_not_null,
-    check_primary_key,
-    check_unique,
-)
+from linkmart.functions.text import strip_trailing_blanks
+from linkmart.operators.constraints import broken_rules, check_foreign_key, check_primary_key, check_unique
+from linkmart.session import job_dir, shared_dir
+from linkmart.sources.tables import publish_table, publish_tables, read_published, read_table
 
 # Declared columns, lengths, numeric precision and the season codes of the catalogue.
 FLOWER_NOT_NULL = ["nombre_flor", "nombre_cientifico", "coste_unitario", "temporada"]
@@ -35,11 +33,35 @@ COMPOSITION_PRECISION = {"unidades": (6, 3)}
 SEASONS = ["P", "V", "O", "I"]
 
 
-def _row_rule(df: DataFrame, table: str, key: str, rule: str, ok: F.Column) -> DataFrame:
-    """Rows where ``ok`` is FALSE (NULL passes, as a CHECK constraint does)."""
-    return df.filter(~F.coalesce(ok, F.lit(True))).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(key).cast("string").alias("key")
+FLOWER_COLUMNS = [*FLOWER_NOT_NULL, "flor_sustituta"]
+KEYS = {"flores": ["nombre_flor"], "ramos": ["referencia"], "racimos": ["ramo", "flor"]}
+
+
+def split_extract(extract: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``flores``, ``ramos`` and ``racimos`` of the extract; fixed-width codes lose their
+    trailing blanks."""
+    rows = extract.withColumns({c: strip_trailing_blanks(c) for c in ("referencia", "ramo")})
+    columns = {"flores": FLOWER_COLUMNS, "ramos": BOUQUET_NOT_NULL, "racimos": COMPOSITION_NOT_NULL}
+    return tuple(rows.filter(F.col("tabla") == name).select(*cols) for name, cols in columns.items())
+
+
+def with_broken_rules(flores: DataFrame, ramos: DataFrame, racimos: DataFrame) -> dict[str, DataFrame]:
+    """The three tables with each row's ``key`` and the row ``rules`` that it breaks."""
+    dates = (F.col("disponible_desde") < F.col("disponible_hasta")) & (
+        F.year("disponible_desde") == F.year("disponible_hasta")
     )
+    flower_checks = {
+        "temporada": F.col("temporada").isin(SEASONS),
+        "coste_unitario": F.col("coste_unitario") >= 0,
+        "no_self_substitute": F.col("flor_sustituta") != F.col("nombre_flor"),
+    }
+    rules = {
+        "flores": (flores, FLOWER_NOT_NULL, FLOWER_LENGTHS, FLOWER_PRECISION, flower_checks),
+        "ramos": (ramos, BOUQUET_NOT_NULL, BOUQUET_LENGTHS, BOUQUET_PRECISION, {"precio": F.col("precio") >= 0, "fechas": dates}),
+        "racimos": (racimos, COMPOSITION_NOT_NULL, COMPOSITION_LENGTHS, COMPOSITION_PRECISION, {"unidades": F.col("unidades") >= 1}),
+    }
+    key = {name: F.concat_ws("|", *cols) if len(cols) > 1 else F.col(cols[0]) for name, cols in KEYS.items()}
+    return {name: r[0].withColumns({"key": key[name], "rules": broken_rules(*r)}) for name, r in rules.items()}
 
 
 def _key_rows(df: DataFrame, rule: str) -> DataFrame:
@@ -50,32 +72,10 @@ def validate_catalogue(flores: DataFrame, ramos: DataFrame, racimos: DataFrame)
     """(table_name, rule, key) for every violation: missing and over-long values,
     numbers outside their precision, repeated keys, repeated bouquet names, row checks,
     broken references, and the price and composition rules."""
-    comp_key = F.concat_ws("|", F.col("ramo"), F.col("flor"))
-    parts = [
-        check_not_null(flores, "flores", "nombre_flor", FLOWER_NOT_NULL),
-        check_not_null(ramos, "ramos", "referencia", BOUQUET_NOT_NULL),
-        check_not_null(racimos.withColumn("__k", comp_key), "racimos", "__k", COMPOSITION_NOT_NULL),
-        check_max_length(flores, "flores", "nombre_flor", FLOWER_LENGTHS),
-        check_max_length(ramos, "ramos", "referencia", BOUQUET_LENGTHS),
-        check_max_length(racimos.withColumn("__k", comp_key), "racimos", "__k", COMPOSITION_LENGTHS),
-        check_decimal_fits(flores, "flores", "nombre_flor", FLOWER_PRECISION),
-        check_decimal_fits(ramos, "ramos", "referencia", BOUQUET_PRECISION),
-        check_decimal_fits(racimos.withColumn("__k", comp_key), "racimos", "__k", COMPOSITION_PRECISION),
-        _key_rows(check_primary_key(flores, "flores", "nombre_flor"), "primary_key"),
-        _key_rows(check_primary_key(ramos, "ramos", "referencia"), "primary_key"),
-        _key_rows(check_primary_key(racimos.withColumn("__k", comp_key), "racimos", "__k"), "primary_key"),
-        _key_rows(check_unique(ramos, "ramos", ["nombre_ramo"]), "unique:nombre_ramo"),
-        _row_rule(flores, "flores", "nombre_flor", "check:temporada", F.col("temporada").isin(SEASONS)),
-        _row_rule(flores, "flores", "nombre_flor", "check:coste_unitario", F.col("coste_unitario") >= 0),
-        _row_rule(flores, "flores", "nombre_flor", "check:no_self_substitute", F.col("flor_sustituta") != F.col("nombre_flor")),
-        _row_rule(ramos, "ramos", "referencia", "check:precio", F.col("precio") >= 0),
-        _row_rule(
-            ramos, "ramos", "referencia", "check:fechas",
-            (F.col("disponible_desde") < F.col("disponible_hasta"))
-            & (F.year("disponible_desde") == F.year("disponible_hasta")),
-        ),
-        _row_rule(racimos.withColumn("__k", comp_key), "racimos", "__k", "check:unidades", F.col("unidades") >= 1),
-    ]
+    checked = with_broken_rules(flores, ramos, racimos)
+    parts = [df.select(F.lit(name).alias("table_name"), F.explode("rules").alias("rule"), "key") for name, df in checked.items()]
+    parts += [_key_rows(check_primary_key(df, name, "key"), "primary_key") for name, df in checked.items()]
+    parts += [_key_rows(check_unique(ramos, "ramos", ["nombre_ramo"]), "unique:nombre_ramo")]
     fks = [
         check_foreign_key(flores, ["flor_sustituta"], flores, ["nombre_flor"], "flores.flor_sustituta->flores.nombre_flor"),
         check_foreign_key(racimos, ["ramo"], ramos, ["referencia"], "racimos.ramo->ramos.referencia"),
@@ -109,6 +109,89 @@ def price_rules(flores: DataFrame, ramos: DataFrame, racimos: DataFrame) -> Data
     return too_cheap.unionByName(empty)
 
 
+def _accepted(df: DataFrame, unique: list[list[str]]) -> tuple[DataFrame, DataFrame]:
+    """Rows that break no row rule and share none of the ``unique`` keys, and the others with
+    their rules. Keys are counted over all rows."""
+    for cols in unique:
+        shared = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").drop("__n")
+        rule = F.lit("repeated:" + "|".join(cols))
+        df = df.join(shared.withColumn("__shared", F.lit(True)), cols, "left").withColumn(
+            "rules", F.when(F.col("__shared"), F.array_append("rules", rule)).otherwise(F.col("rules"))
+        ).drop("__shared")
+    return df.filter(F.size("rules") == 0), df.filter(F.size("rules") > 0)
+
+
+def build_catalogue(flores: DataFrame, ramos: DataFrame, racimos: DataFrame, out_root: str) -> DataFrame:
+    """Publish the three tables without the rows that break a rule, and ``rejects``
+    (``table_name, key, rules``), replacing those of earlier runs.
+
+    Substitutes that were rejected become NULL. Compositions go with their flower or bouquet,
+    and bouquets that have no flower or cost as much as their price go with their compositions.
+    Returns the bouquets left, with ``n_flores``, ``coste`` and ``margen``.
+    """
+    spark = flores.sparkSession
+    checked = with_broken_rules(flores, ramos, racimos)
+    flowers, bad_flowers = _accepted(checked["flores"], [["nombre_flor"]])
+    bouquets, bad_bouquets = _accepted(checked["ramos"], [["referencia"], ["nombre_ramo"]])
+    parts, bad_parts = _accepted(checked["racimos"], [["ramo", "flor"]])
+
+    known = flowers.select(F.col("nombre_flor").alias("flor_sustituta"), F.col("nombre_flor").alias("__known"))
+    flowers = flowers.join(known, "flor_sustituta", "left").withColumn("flor_sustituta", F.col("__known"))
+    costs = flowers.select(F.col("nombre_flor").alias("flor"), "coste_unitario")
+    parts = parts.join(costs, "flor", "left").join(
+        bouquets.select(F.col("referencia").alias("ramo"), F.lit(True).alias("__sold")), "ramo", "left"
+    )
+    whole = F.col("coste_unitario").isNotNull() & F.col("__sold").isNotNull()
+    orphans = parts.filter(~whole).withColumn("rules", F.array(F.lit("foreign_key")))
+    parts = parts.filter(whole)
+    cost = (F.col("unidades").cast("decimal(6,3)") * F.col("coste_unitario").cast("decimal(4,2)"))
+    totals = parts.groupBy(F.col("ramo").alias("referencia")).agg(
+        F.count(F.lit(1)).alias("n_flores"), F.sum(cost).cast("decimal(18,5)").alias("coste")
+    )
+    priced = bouquets.join(totals, "referencia", "left").withColumn(
+        "margen", (F.col("precio") - F.col("coste")).cast("decimal(18,5)")
+    )
+    sold = priced.filter("margen > 0")
+    unsold = priced.filter("margen is null or margen <= 0").withColumn(
+        "rules", F.array(F.when(F.col("coste").isNull(), "has_flower").otherwise("price_exceeds_cost"))
+    )
+    publish_table(
+        sold.select("referencia", "nombre_ramo", "disponible_desde", "disponible_hasta",
+                    F.col("precio").cast("decimal(5,2)").alias("precio"), "n_flores", "coste", "margen"),
+        out_root, "ramos",
+    )
+    stored = read_published(spark, out_root, "ramos")
+    references = stored.select(F.col("referencia").alias("ramo"))
+    dropped = parts.join(references, "ramo", "left_anti").withColumn("rules", F.array(F.lit("bouquet_rejected")))
+    rejected = {"flores": [bad_flowers], "ramos": [bad_bouquets, unsold], "racimos": [bad_parts, orphans, dropped]}
+    rejects = [df.select(F.lit(name).alias("table_name"), "key", "rules") for name, dfs in rejected.items() for df in dfs]
+    publish_tables(
+        {
+            "flores": flowers.select(*FLOWER_COLUMNS),
+            "racimos": parts.join(references, "ramo", "left_semi").select(*COMPOSITION_NOT_NULL),
+            "rejects": reduce(DataFrame.unionByName, rejects),
+        },
+        out_root,
+    )
+    return stored.select("referencia", "nombre_ramo", "precio", "n_flores", "coste", "margen")
+
+
+def read_catalogue(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return split_extract(read_table(spark, root, "florist"))
+
+
+def run_validate_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return validate_catalogue(*read_catalogue(spark, root))
+
+
+def run_substitute_chains(spark: SparkSession, root: str) -> DataFrame:
+    return substitute_chains(read_catalogue(spark, root)[0])
+
+
+def run_florist_catalogue_build(spark: SparkSession, root: str) -> DataFrame:
+    return build_catalogue(*read_catalogue(spark, root), job_dir(spark, "florist_catalogue"))
+
+
 def substitute_chains(flores: DataFrame) -> DataFrame:
     """Per flower: follow substitute pointers until a flower without one (or whose
     substitute is not a flower) or a repeat. Returns ``nombre_flor``, ``end_flor`` (the
@@ -127,8 +210,6 @@ def substitute_chains(flores: DataFrame) -> DataFrame:
     then share its minimum); the tail phase when no pointer moves.
     """
     spark = flores.sparkSession
-    from linkmart.session import shared_dir
-
     shared_dir(spark)
     names = flores.filter(F.col("nombre_flor").isNotNull()).groupBy("nombre_flor").agg(
         F.min("flor_sustituta").alias("s")

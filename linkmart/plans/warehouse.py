@@ -25,7 +25,7 @@ from linkmart.operators.analytics import (
     previous_in_order,
     two_sided_share,
 )
-from linkmart.session import run_dir
+from linkmart.session import job_dir, run_dir
 from linkmart.sources.tables import publish_table, publish_tables, read_published, read_table
 
 ALBUM_COLUMNS = ["pair", "performer", "format", "title", "rel_date", "publisher", "manager"]
@@ -216,12 +216,20 @@ def staged_from(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, out, "albums_stg")
 
 
+def stage_albums_build(albums: DataFrame, out_root: str) -> DataFrame:
+    """Publish the staged albums, the rejects and ``albums_counts`` (``staged``, ``rejected``),
+    replacing those of earlier runs; returns the staged table."""
+    spark = albums.sparkSession
+    staged, rejects = stage_albums(albums)
+    publish_tables({"albums_stg": staged, "albums_rejects": rejects}, out_root)
+    stored = read_published(spark, out_root, "albums_stg")
+    counts = [(stored.count(), read_published(spark, out_root, "albums_rejects").count())]
+    publish_table(spark.createDataFrame(counts, "staged long, rejected long"), out_root, "albums_counts")
+    return stored
+
+
 def run_stage_albums(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the albums of ``root``, publish staging and rejects, return the staged table."""
-    out = run_dir(spark, "stage_albums")
-    staged, rejects = stage_albums(read_table(spark, root, "albums"))
-    publish_tables({"albums_stg": staged, "albums_rejects": rejects}, out)
-    return read_published(spark, out, "albums_stg")
+    return stage_albums_build(read_table(spark, root, "albums"), job_dir(spark, "stage_albums"))
 
 
 def run_album_context(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +254,7 @@ def run_album_rule_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_build(
-        spark, read_table(spark, root, "albums"), read_table(spark, root, "tracks"), run_dir(spark, "warehouse")
+        spark, read_table(spark, root, "albums"), read_table(spark, root, "tracks"), job_dir(spark, "warehouse")
     )
 
 

@@ -45,6 +45,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{new_run_id()}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder of ``job`` under the shared work folder, the same for every run: the tables
+    that a run publishes there replace those of the run before."""
+    return f"{shared_dir(spark)}/{job}"
+
+
 class HadoopFS:
     """Small wrapper over the Hadoop FileSystem of a path, used for markers and listings."""
 

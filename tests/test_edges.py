@@ -257,13 +257,11 @@ def test_closure_matches_breadth_first_search(spark):
     assert got == want
 
 
-def test_hot_performer_is_split_and_result_unchanged(spark):
+def test_tours_of_a_frequent_performer(spark):
     # Made-up tours: one performer holds most of them.
     tours = spark.createDataFrame([("HOT", f"Tour {i}{' GOLD' if i % 3 else ''}") for i in range(300)] + [("P", "Tour x")],
                                   "performer string, name string")
     albums = spark.createDataFrame([("1", "HOT", "V", "gold", D(2000, 1, 1), "p", 1), ("2", "P", "V", "y", D(2000, 1, 1), "p", 1)],
                                    ALBUM_COLS)
-    split = concerts.non_promotional_tours(tours, albums, hot_rows=10)
-    whole = concerts.non_promotional_tours(tours, albums, hot_rows=10**9)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
-    assert split.count() == 101
+    got = sorted(map(tuple, concerts.non_promotional_tours(tours, albums).collect()))
+    assert got == sorted([("HOT", f"Tour {i}") for i in range(0, 300, 3)] + [("P", "Tour x")])

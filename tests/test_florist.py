@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import sys
+from collections import Counter, defaultdict
 from decimal import Decimal
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
-
-from _checks.florist import florist_tables
-from linkmart.plans.florist import substitute_chains, validate_catalogue
+from linkmart.plans.florist import build_catalogue, read_catalogue, substitute_chains, validate_catalogue
+from linkmart.session import run_dir
+from linkmart.sources.tables import read_published
 
 FLORES = "nombre_flor string, nombre_cientifico string, coste_unitario decimal(4,2), temporada string, flor_sustituta string"
 RAMOS = "referencia string, nombre_ramo string, disponible_desde date, disponible_hasta date, precio decimal(5,2)"
@@ -57,8 +55,12 @@ def test_planted_violations(spark):
 
 
 def test_chains_match_a_walk(spark, sf01):
-    flores = florist_tables(spark, sf01)[0]
-    pointers = {r.nombre_flor: r.flor_sustituta for r in flores.collect()}
+    flores = read_catalogue(spark, sf01)[0]
+    pointers = {}
+    for r in flores.collect():
+        if r.nombre_flor is not None:
+            known = [x for x in (pointers.get(r.nombre_flor), r.flor_sustituta) if x is not None]
+            pointers[r.nombre_flor] = min(known, default=None)
 
     def walk(x):
         seen = [x]
@@ -72,3 +74,25 @@ def test_chains_match_a_walk(spark, sf01):
 
     got = {r.nombre_flor: (r.end_flor, r.length, r.cycles) for r in substitute_chains(flores).collect()}
     assert got == {k: walk(k) for k in pointers}
+
+
+def test_built_catalogue_keeps_the_rules_and_loses_no_row(spark, sf01):
+    tables = read_catalogue(spark, sf01)
+    out = run_dir(spark, "florist-test")
+    runs = [sorted(map(tuple, build_catalogue(*tables, out).collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and runs[0]
+    names = ["flores", "ramos", "racimos"]
+    stored = {name: read_published(spark, out, name) for name in names}
+    assert validate_catalogue(*stored.values()).isEmpty()
+    rejected = Counter(r.table_name for r in read_published(spark, out, "rejects").collect())
+    for name, table in zip(names, tables):
+        assert stored[name].count() + rejected[name] == table.count()
+
+    prices = {r.nombre_flor: r.coste_unitario for r in stored["flores"].collect()}
+    costs = defaultdict(list)
+    for r in stored["racimos"].collect():
+        costs[r.ramo].append(r.unidades * prices[r.flor])
+    assert {r[0]: r[3:] for r in runs[0]} == {
+        r.referencia: (len(costs[r.referencia]), sum(costs[r.referencia]), r.precio - sum(costs[r.referencia]))
+        for r in stored["ramos"].collect()
+    }

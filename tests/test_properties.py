@@ -159,7 +159,7 @@ def test_salted_join_equals_plain_join(spark, left, right, how):
     ldf = spark.createDataFrame(left, "k string, x int")
     rdf = spark.createDataFrame(right, "rk string, y int")
     residual = F.col("x") <= F.col("y")
-    split = salted_join(ldf, rdf, ["k"], ["rk"], residual, how, salts=4, min_rows=1)
+    split = salted_join(ldf, rdf, ["k"], ["rk"], residual, how, salts=4)
     plain = ldf.join(rdf, (ldf["k"] == rdf["rk"]) & residual, how)
     assert ordered(split.collect()) == ordered(plain.collect())
 
