@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkmart.sources.documents import import_report, layout_report, read_key_equals, read_layout, write_range_layout
+from linkmart.sources.documents import (
+    import_documents,
+    import_report,
+    layout_report,
+    read_key_equals,
+    read_layout,
+    write_range_layout,
+)
 
 # Schema of the documents, bucket bounds of the layout and the country looked up.
 DOCUMENT_SCHEMA = T.StructType(
@@ -16,6 +23,16 @@ DOCUMENT_SCHEMA = T.StructType(
         T.StructField("Address", T.StructType([T.StructField("Country", T.StringType())])),
     ]
 )
+ORDER_SCHEMA = T.StructType(
+    [
+        T.StructField("_id", T.StringType()),
+        T.StructField("customer", T.LongType()),
+        T.StructField("ordered", T.TimestampType()),
+        T.StructField("total", T.DoubleType()),
+        T.StructField("note", T.StringType()),
+        T.StructField("Address", T.StructType([T.StructField("Country", T.StringType())])),
+    ]
+)
 COUNTRY_KEY = "Address.Country"
 LAYOUT_BOUNDS = ["F", "N"]
 LOOKUP_COUNTRY = "Spain"
@@ -46,3 +63,16 @@ def range_layout_report(spark: SparkSession, layout: str) -> DataFrame:
 
 def import_documents_report(spark: SparkSession, path: str, legacy: bool = False) -> DataFrame:
     return import_report(spark, path, DOCUMENT_SCHEMA, legacy)
+
+
+def build_order_documents(spark: SparkSession, path: str, out: str, bounds: list[str] = LAYOUT_BOUNDS) -> DataFrame:
+    """Load the order documents at ``path`` (legacy syntax) into a layout by country under the
+    new folder ``out``; malformed lines go unchanged to ``out/quarantine`` and the counts
+    (``loaded``, ``rejected``) to ``out/counts``. Returns the documents with their ``country``."""
+    docs, rejects = import_documents(spark, path, ORDER_SCHEMA, legacy=True)
+    lay_out_documents(docs, f"{out}/layout", bounds)
+    rejects.write.text(f"{out}/quarantine")
+    stored, _, _ = read_layout(spark, f"{out}/layout")
+    counts = [(stored.count(), spark.read.text(f"{out}/quarantine").count())]
+    spark.createDataFrame(counts, "loaded long, rejected long").write.parquet(f"{out}/counts")
+    return stored.select("_id", "customer", "ordered", "total", "note", F.col(COUNTRY_KEY).alias("country"))

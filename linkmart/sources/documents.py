@@ -1,9 +1,8 @@
 """JSON document import and range-bucketed document layouts.
 
 Import reads JSON lines under an explicit schema; unparseable documents are kept
-apart with their raw text. Legacy shell syntax (single quotes, bare keys, type
-wrappers such as ``ObjectId("...")`` or ``ISODate("...")``) is rewritten to JSON
-text first and parsed with the same schema.
+apart with their raw text. Legacy syntax may also have single quotes, bare keys and
+typed values, either as calls (``NumberLong("5")``) or as objects (``{"$numberLong": "5"}``).
 
 A range layout places documents in buckets by ranges of a (possibly nested) key:
 bucket ``i`` holds keys from ``bounds[i-1]`` (inclusive) up to ``bounds[i]``
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 import bisect
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,26 +25,55 @@ from linkmart.functions.numeric import percent_of
 from linkmart.session import HadoopFS
 
 CORRUPT = "_corrupt_record"
-# Shell type wrappers rewritten to their inner JSON value.
-LEGACY_WRAPPERS = ["ObjectId", "ISODate", "NumberLong", "NumberInt", "NumberDecimal", "Timestamp"]
+# Type wrappers of the legacy syntax: as calls, and as objects with one key.
+LEGACY_CALLS = ["ObjectId", "ISODate", "NumberLong", "NumberInt", "NumberDecimal", "Timestamp"]
+LEGACY_KEYS = ["$oid", "$date", "$numberLong", "$numberInt", "$numberDouble", "$numberDecimal"]
 LEGACY_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
+# A text in double or single quotes, with escapes.
+QUOTED = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
+def _untyped(kind: T.DataType) -> T.DataType:
+    """``kind`` with every value that is not a struct read as it stands."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _untyped(f.dataType)) for f in kind.fields])
+    return T.VariantType()
+
+
+def _typed(value: Column, kind: T.DataType) -> tuple[Column, Column]:
+    """``value`` as ``kind``, out of its wrapper if it has one, and whether it does not fit."""
+    if isinstance(kind, T.StructType):
+        parts = [(f.name, *_typed(value[f.name], f.dataType)) for f in kind.fields]
+        whole = F.struct(*[part.alias(name) for name, part, _ in parts])
+        return F.when(value.isNotNull(), whole), reduce(lambda a, b: a | b, [bad for *_, bad in parts])
+    paths = [f"$['{key}']" for key in LEGACY_KEYS] + ["$"]
+    typed = F.coalesce(*[F.try_variant_get(value, path, kind.simpleString()) for path in paths])
+    return typed, F.coalesce(value.isNotNull() & ~F.is_variant_null(value) & typed.isNull(), F.lit(False))
+
+
 def parse_documents(lines: DataFrame, schema: T.StructType, legacy: bool = False) -> DataFrame:
     """Parse a ``value`` text column of JSON documents under ``schema``; unparseable
-    lines keep their text in ``_corrupt_record`` (all other fields NULL)."""
-    text = F.col("value")
+    lines keep their text in ``_corrupt_record`` (all other fields NULL).
+
+    Legacy calls are read as the value they hold, but not within quoted text; wrappers inside
+    arrays stay as they are."""
+    lines = lines.filter(F.trim("value") != "")
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    if legacy:
-        wrappers = "|".join(LEGACY_WRAPPERS)
-        text = F.regexp_replace(text, rf"\b(?:{wrappers})\(\s*([^()]*?)\s*\)", "$1")
-        options.update(LEGACY_JSON_OPTIONS)
-    parsed = lines.filter(F.trim("value") != "").select(F.from_json(text, _with_corrupt(schema), options).alias("__d"))
-    return parsed.select("__d.*")
+    if not legacy:
+        return lines.select(F.from_json("value", _with_corrupt(schema), options).alias("__d")).select("__d.*")
+    call = rf"({QUOTED})|\b(?:{'|'.join(LEGACY_CALLS)})\(\s*({QUOTED}|[^()\"']*?)\s*\)"
+    text = F.regexp_replace("value", call, "$1$2")
+    raw = F.from_json(text, _with_corrupt(_untyped(schema)), options | LEGACY_JSON_OPTIONS)
+    fields = [(f.name, *_typed(F.col("__d")[f.name], f.dataType)) for f in schema.fields]
+    bad = reduce(lambda a, b: a | b, [unfit for *_, unfit in fields], F.col("__d")[CORRUPT].isNotNull())
+    return lines.select("value", raw.alias("__d")).withColumn("__bad", bad).select(
+        *[F.when(~F.col("__bad"), value).alias(name) for name, value, _ in fields],
+        F.when(F.col("__bad"), F.col("value")).alias(CORRUPT),
+    )
 
 
 def import_documents(
