@@ -119,19 +119,21 @@ def delete_set_null(
     parent: DataFrame, child: DataFrame, parent_key: str, child_key: str, predicate: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Delete parent rows matching ``predicate`` and set child references to them to
-    NULL, one hop only. Returns (new_parent, new_child) with the child's columns."""
+    NULL, one hop only. Returns (new_parent, new_child) with the child's columns. Rows
+    without a reference, often most of them, stay out of the join."""
     deleted = (
         parent.filter(holds(predicate))
         .select(F.col(parent_key).alias("__deleted_key"))
         .distinct()
         .withColumn("__hit", F.lit(True))
     )
-    joined = child.join(deleted, child[child_key] == deleted["__deleted_key"], "left")
+    referring = child.filter(F.col(child_key).isNotNull())
+    joined = referring.join(deleted, F.col(child_key) == F.col("__deleted_key"), "left")
     cleared = joined.select(
         *[F.when(F.col("__hit"), F.lit(None).cast(t)).otherwise(F.col(c)).alias(c) if c == child_key else F.col(c)
           for c, t in child.dtypes]
     )
-    return parent.filter(~holds(predicate)), cleared
+    return parent.filter(~holds(predicate)), cleared.union(child.filter(F.col(child_key).isNull()))
 
 
 def delete_blockers(

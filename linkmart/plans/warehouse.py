@@ -142,8 +142,10 @@ def album_context(stg: DataFrame) -> DataFrame:
 
 def manager_year_share(stg: DataFrame) -> DataFrame:
     """Per staged album: albums of its release year, those of its manager, and the
-    manager's exact percentage of the year."""
-    out = attach_group_count(stg, ["release_year"], "total_albums_year")
+    manager's exact percentage of the year. The calendar bounds the counts per year, so they
+    are broadcast instead of shuffling the albums by year."""
+    years = stg.groupBy("release_year").agg(F.count(F.lit(1)).alias("total_albums_year"))
+    out = stg.join(F.broadcast(years), "release_year")
     out = attach_group_count(out, ["manager", "release_year"], "manager_albums_that_year", counted=stg)
     out = out.withColumn(
         "pct_year_albums_by_this_manager", percent_of("manager_albums_that_year", "total_albums_year")

@@ -1,4 +1,4 @@
-"""Studio spellings, and the counts and reruns of the album staging job."""
+"""Studio spellings, the album staging job, and shares of a year."""
 
 from __future__ import annotations
 
@@ -33,3 +33,13 @@ def test_staging_reports_its_counts_and_replaces_its_tables(spark, sf01):
     counts = read_published(spark, out, "albums_counts").collect()
     assert [tuple(r) for r in counts] == [(stored.count(), read_published(spark, out, "albums_rejects").count())]
     assert 0 < stored.count() <= 500
+
+
+def test_manager_share_of_a_year(spark):
+    rows = [("a", 1961, 1), ("b", 1961, 1), ("c", 1961, 2), ("d", 1962, 1)]
+    staged = spark.createDataFrame(rows, "pair string, release_year int, manager long").selectExpr(
+        "*", "pair as title", "make_date(release_year, 1, 1) as rel_date"
+    )
+    got = {r.pair: (r.total_albums_year, r.manager_albums_that_year, float(r.pct_year_albums_by_this_manager))
+           for r in warehouse.manager_year_share(staged).collect()}
+    assert got == {"a": (3, 2, 66.67), "b": (3, 2, 66.67), "c": (3, 1, 33.33), "d": (1, 1, 100.0)}
