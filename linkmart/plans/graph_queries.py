@@ -198,7 +198,8 @@ def transitive_closure(edges: DataFrame, src: str = "entity", dst: str = "ancest
 
 
 def _triples(spark, root):
-    return distinct_triples(read_table(spark, root, "triples"))
+    """The edges with their repeats, for queries whose own result is distinct."""
+    return read_table(spark, root, "triples")
 
 
 def run_load_triples(spark: SparkSession, root: str) -> DataFrame:
@@ -230,12 +231,17 @@ def run_ask_less_populated(spark: SparkSession, root: str) -> DataFrame:
     return ask_less_populated(_triples(spark, root))
 
 
+def _profile_triples(spark, root):
+    """The edges without repeats: country labels repeat often and would multiply the profiles."""
+    return distinct_triples(_triples(spark, root))
+
+
 def run_category_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return category_profiles(_triples(spark, root))
+    return category_profiles(_profile_triples(spark, root))
 
 
 def run_profile_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return profile_coverage(category_profiles(_triples(spark, root)))
+    return profile_coverage(category_profiles(_profile_triples(spark, root)))
 
 
 def run_influence_closure(spark: SparkSession, root: str) -> DataFrame:
