@@ -69,14 +69,12 @@ def interval_overlap_pairs(
 
     Output columns: ``keys``, then ``cols`` of a suffixed ``_a`` and of b suffixed ``_b``.
     Each interval is copied into the years between the smaller and larger of its two
-    dates (an open end reaches the last start year); a pair is emitted only from the
+    dates, but not past the last start year; a pair is emitted only from the
     year of the later start, which both intervals cover when they overlap.
     """
     cap = _year_cap(spells, start)
     lo = F.least(F.col(start), F.coalesce(F.col(end), F.col(start)))
-    hi_year = F.when(F.col(end).isNull(), F.greatest(F.lit(cap), F.year(start))).otherwise(
-        F.year(F.greatest(F.col(start), F.col(end)))
-    )
+    hi_year = F.greatest(F.year(start), F.least(F.lit(cap), F.coalesce(F.year(end), F.lit(cap))))
     base = spells.withColumn("__bucket", F.explode(F.sequence(F.year(lo), hi_year)))
     side_cols = sorted(set(cols) | {order_col, start, end})
     a = base.select(*keys, "__bucket", *[F.col(c).alias(f"{c}_a") for c in side_cols])
