@@ -1,7 +1,7 @@
 """A training corpus from raw documents: five stages, each written before the next reads it.
 
 Every stage takes the session, the documents that the one before kept, and the folder of the
-source tables. All but the last return the columns of ``documents``.
+source tables. All but the last return the columns of ``documents``; the mix adds each row's pass.
 """
 
 from __future__ import annotations
@@ -42,13 +42,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, in the order of the output shards."""
-    return _documents(mixing.mix_documents(docs))
+    taken = mixing.mix_documents(docs, pass_col="pass")
+    return taken.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in COLUMNS], "pass")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of each document."""
+    """The piece ids of each document, cut anew in each pass."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE)
-    return piece_encoding.encode_pieces(docs, piece_encoding.Vocabulary.load(model))
+    return piece_encoding.encode_pieces(docs, piece_encoding.Vocabulary.load(model), pass_col="pass")
 
 
 STAGES = [

@@ -199,22 +199,30 @@ def plan_mix(
 
 
 def mix_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    seed: int = 0,
+    pass_col: str | None = None,
 ) -> DataFrame:
     """The rows that the mix takes, repeats included, one file part per shard and in its order.
 
+    ``pass_col`` names a column to add: the pass over its source that takes the row, from 0.
     The text at which a pass reaches its target keeps only the words that are taken.
     """
     plan = plan_mix(docs, id_col, text_col, source_col, seed).dropDuplicates([id_col, "key"])
-    plan = plan.select(F.col(id_col).alias("of"), F.col("key").alias("of_key"), "size", F.explode("takes").alias("take"))
+    plan = plan.select(F.col(id_col).alias("of"), F.col("key").alias("of_key"), "size", F.posexplode("takes").alias("pass", "take"))
     same = (docs[id_col] == plan["of"]) & (_key(seed, id_col, text_col) == plan["of_key"])
     whole = F.col("take.words") == F.col("size")
     first = F.array_join(F.slice(words(F.col(text_col)), F.lit(1), F.col("take.words").cast("int")), " ")
     text = F.when(whole, F.col(text_col)).otherwise(first)
+    added = [plan["pass"].alias(pass_col)] if pass_col else []
     rows = docs.join(plan, same).select(
-        *[text.alias(c) if c == text_col else docs[c] for c in docs.columns], "take.shard", "take.place"
+        *[text.alias(c) if c == text_col else docs[c] for c in docs.columns], *added, "take.shard", "take.place"
     )
-    return rows.repartition("shard").sortWithinPartitions("shard", "place").select(*docs.columns)
+    dealt = rows.repartition("shard").sortWithinPartitions("shard", "place")
+    return dealt.select(*docs.columns, *([pass_col] if pass_col else []))
 
 
 def run_mixing(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Encode texts in SentencePiece pieces with seeded merge dropout, and decode them.
 
 A word's characters are merged along the vocabulary's merge order from an agenda of adjacent
-pairs. Each candidate is skipped where a hash of the seed, the word's variant, the merged
-piece and its place falls under the dropout rate, so the same word is cut differently in
-different places, and the same seed always gives the same cuts. Words draw one of
-``VARIANTS`` variants by document and position, which lets a task keep the cuts of frequent
-words. Decoding returns the text exactly: characters outside the vocabulary, and the
-space mark itself, are encoded as bytes.
+pairs. Each merge is skipped with the dropout rate as its chance, independently of all others,
+so every occurrence of a word draws its own cuts. The draws are the numbers of merges between
+two skipped ones; they follow from a hash of the seed, the row's id, its text and its pass, so
+the same seed always gives the same cuts. A task keeps the cuts of a word for each set of
+skipped merges, which no draw changes. Decoding returns the text exactly: characters outside
+the vocabulary, and the space mark itself, are encoded as bytes.
 
 Defined results: NULL texts have NULL ids, empty texts none. Texts are encoded whole. Equal
-texts with equal ids get equal cuts.
+texts with equal ids get equal cuts, unless a column tells their passes apart.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +32,13 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Stands for a space mark in the text itself, which is no space.
 OTHER_SPACE = "\0▁"
-DROPOUT, VARIANTS = 0.1, 3
+DROPOUT = 0.1
 #: Merge order of a pair that is not to be merged.
 NEVER = 1 << 40
-#: Words whose cuts a task keeps; it starts anew when there are more.
-KEPT_WORDS = 400_000
+#: Cuts that a task keeps; it starts anew when there are more. Longer words are cut each time.
+KEPT_CUTS, KEPT_CHARS = 400_000, 24
+#: Draws made at a time.
+DRAWS = 256
 #: Texts that a task encodes at a time.
 SLICE_ROWS = 256
 NOTHING = np.zeros(0, np.int32)
@@ -48,7 +50,7 @@ PART = re.compile(r" {0,16}[^ \n\t]{1,64}|[ \n\t]")
 @dataclass(frozen=True)
 class Vocabulary:
     """``ranks``: id of each piece, in merge order; ``bytes_of``: what each id decodes to;
-    ``cuts``: those that a process has made so far."""
+    ``cuts``: those that a process keeps, by word and skipped merges."""
 
     ranks: dict[str, int]
     byte_ids: list[int]
@@ -71,20 +73,40 @@ class Vocabulary:
         return cls(pieces, byte_ids, decoded)
 
 
-def cut(part: str, vocabulary: Vocabulary, key: int, dropout: float) -> list[int]:
-    """The ids of one word; ``key`` decides which merges are skipped.
+def gaps(key: int, dropout: float) -> Iterator[int]:
+    """How many merges are made before each skipped one, without end; ``key`` decides them."""
+    if not dropout:
+        yield from repeat(NEVER)
+    rate = np.log1p(-dropout) if dropout < 1 else -np.inf
+    for start in count(1, DRAWS):
+        x = np.uint64(key & 0xFFFFFFFFFFFFFFFF) + np.arange(start, start + DRAWS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        chance = ((x ^ x >> np.uint64(31)) >> np.uint64(12)).astype(float) + 0.5
+        yield from np.minimum(np.log(chance / 2**52) / rate, NEVER).astype(np.int64).tolist()
 
-    ``agenda`` holds the merge order of each adjacent pair of symbols; the first in that order
-    is merged next, or struck off if it is skipped.
+
+def cut(part: str, vocabulary: Vocabulary, skips: list[int], draws: Iterator[int]) -> tuple[list[int], int]:
+    """The ids of one word, and the number of its merges, skipped ones included.
+
+    ``skips`` has the places of skipped merges in rising order; ``draws`` carry it on until the
+    last lies behind the word. ``agenda`` holds the merge order of each adjacent pair of symbols;
+    the first in that order is merged next, or struck off if it is skipped.
     """
     rank = vocabulary.ranks.get
-    symbols = [SPACE if c == " " else c if c != SPACE else OTHER_SPACE for c in part]
+    if SPACE in part:
+        symbols = [SPACE if c == " " else c if c != SPACE else OTHER_SPACE for c in part]
+    else:
+        symbols = list(part.replace(" ", SPACE))
     agenda = [rank(a + b, NEVER) for a, b in pairwise(symbols)]
-    limit = int(dropout * 2**32)
+    done, at = 0, 0
     while agenda and (best := min(agenda)) < NEVER:
         i = agenda.index(best)
-        mixed = (best * 0x9E3779B1 ^ i * 0x85EBCA6B ^ key) * 0x2C1B3C6D & 0xFFFFFFFF
-        if (mixed ^ mixed >> 15) * 0x297A2D39 & 0xFFFFFFFF < limit:
+        done += 1
+        if done > skips[at]:
+            at += 1
+            if at == len(skips):
+                skips.append(done + next(draws))
             agenda[i] = NEVER
             continue
         del agenda[i]
@@ -93,27 +115,42 @@ def cut(part: str, vocabulary: Vocabulary, key: int, dropout: float) -> list[int
             agenda[i - 1] = rank(symbols[i - 1] + merged, NEVER)
         if i < len(agenda):
             agenda[i] = rank(merged + symbols[i + 1], NEVER)
+    ids = [rank(s) for s in symbols]
+    if None not in ids:
+        return ids, done
     ids = []
     for s in symbols:
         if (known := rank(s)) is not None:
             ids.append(known)
         else:
             ids += [vocabulary.byte_ids[b] for b in (SPACE if s == OTHER_SPACE else s).encode()]
-    return ids
+    return ids, done
+
 
+def encode(text: str, vocabulary: Vocabulary, draws: Iterator[int], kept: dict) -> np.ndarray:
+    """The ids of a text; ``draws`` are the merges made before each skipped one.
 
-def encode(text: str, vocabulary: Vocabulary, start: int, seed: int, dropout: float, kept: dict) -> np.ndarray:
-    """The ids of a text; ``start`` shifts which variant each of its words gets."""
+    ``kept`` has the ids of a word and the number of its merges, skipped ones included, by the
+    word and the places of the skipped ones.
+    """
     ids: list[int] = []
-    for at, part in enumerate(PART.findall(" " + text), start):
-        variant = (at ^ at >> 5) % VARIANTS
-        cuts = kept.get((part, variant))
-        if cuts is None:
-            if len(kept) >= KEPT_WORDS:
-                kept.clear()
-            key = (seed * VARIANTS + variant + 1) * 0xC2B2AE35 & 0xFFFFFFFF
-            cuts = kept[part, variant] = cut(part, vocabulary, key, dropout)
-        ids += cuts
+    left = next(draws)
+    for part in PART.findall(" " + text):
+        key, skipped = part, ()
+        while (known := kept.get(key)) and left < known[1]:
+            skipped += (left,)
+            key = part, skipped
+            left += next(draws) + 1
+        if not known:
+            skips = [*skipped, left]
+            known = cut(part, vocabulary, skips, draws)
+            if left == skips[-1] and len(part) <= KEPT_CHARS:
+                if len(kept) >= KEPT_CUTS:
+                    kept.clear()
+                kept[key] = known
+            left = skips[-1]
+        ids += known[0]
+        left -= known[1]
     return np.array(ids, dtype=np.int32)
 
 
@@ -128,9 +165,12 @@ def encode_pieces(
     text_col: str = "text",
     seed: int = 0,
     dropout: float = DROPOUT,
+    pass_col: str | None = None,
 ) -> DataFrame:
     """Per row: its id, ``pieces`` (ids), and ``lossless``: whether they decode to the text.
 
+    ``pass_col`` tells apart rows that repeat a text, so that each draws its own cuts.
+
     The vocabulary is a broadcast value, which a worker process holds across its tasks; the cuts
     of frequent words stay with it.
     """
@@ -138,19 +178,19 @@ def encode_pieces(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        kept = known.cuts.setdefault((seed, dropout), {})
+        kept = known.cuts
         for rows in (part for batch in batches for part in sliced(batch)):
             texts = rows["text"].to_pylist()
-            starts = rows["start"].to_pylist()
-            ids = [encode(t, known, s, seed, dropout, kept) if t else NOTHING for t, s in zip(texts, starts, strict=True)]
+            keys = rows["key"].to_pylist()
+            ids = [encode(t, known, gaps(k, dropout), kept) if t else NOTHING for t, k in zip(texts, keys, strict=True)]
             same = [not t or decode(i.tolist(), known) == t for t, i in zip(texts, ids, strict=True)]
             offsets = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
             absent = pa.array([t is None for t in texts])
             pieces = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)), mask=absent)
             yield pa.RecordBatch.from_arrays([rows["id"], pieces, pa.array(same)], ["id", "pieces", "lossless"])
 
-    start = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)).cast("int")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), start.alias("start"))
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in (id_col, text_col, pass_col) if c])
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), key.alias("key"))
     return rows.mapInArrow(encoded, "id long, pieces array<int>, lossless boolean").withColumnRenamed("id", id_col)
 
 

@@ -140,6 +140,24 @@ def test_pieces_decode(spark):
             assert piece_encoding.decode(got[i].pieces, vocabulary) == text
 
 
+def test_each_occurrence_draws_its_own_pieces(spark):
+    vocabulary = piece_encoding.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE))
+    docs = rows(spark, ["international " * 2000]).withColumn("pass", F.explode(F.array(F.lit(0), F.lit(1))))
+    first, second = (r.pieces for r in piece_encoding.encode_pieces(docs, vocabulary, pass_col="pass").collect())
+    assert first != second
+    cuts = "|".join(vocabulary.bytes_of[i].decode() for i in first).split(" ")
+    assert len(set(cuts)) > 20
+    gaps = piece_encoding.gaps(7, 0.1)
+    assert sum(next(gaps) for _ in range(20_000)) / 20_000 == pytest.approx(9, abs=0.3)
+
+
+def test_mix_names_passes(spark):
+    data = [(i, "w " * 9, "en", f"s{i % 4}", 0, "", 0) for i in range(200)]
+    docs = spark.createDataFrame(data, SCHEMA).drop("id", "size")
+    got = mixing.mix_documents(docs, pass_col="pass").select("doc_id", "pass").collect()
+    assert len(set(got)) == len(got) and {r["pass"] for r in got} == {0, 1}
+
+
 def test_archives_round_trip(spark):
     long = "é" * 70_000
     data = [(1, "http://a", long), (2, "http://b", long), (3, None, None), (4, "http://d", "x"), (5, "http://e", "x")]
