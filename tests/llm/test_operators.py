@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import re
@@ -169,6 +170,37 @@ def test_archives_round_trip(spark):
     assert got[3].n_bytes == 0 and all(r.complete for r in got.values())
 
 
+def test_archives_of_other_writers(spark):
+    """Records without page ids; the pages and the server's headers are made up for the test."""
+    def record(kind, name, block, **more):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{name}>", **more, "Content-Length": len(block)}
+        return ("WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + f"\r\n{block}\r\n\r\n").encode()
+
+    head = "HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\n"
+    origin = {"WARC-Segment-Origin-ID": "<urn:uuid:b>", "WARC-Segment-Number": 2, "WARC-Segment-Total-Length": len(head) + 5}
+    data = [
+        record("warcinfo", "i", "software: none"),
+        record("request", "q", "GET / HTTP/1.1\r\n\r\n"),
+        record("response", "a", head + "first"),
+        record("response", "b", head + "se", **{"WARC-Segment-Number": 1}),
+        record("continuation", "c", "con", **origin),
+    ]
+    path = run_dir(spark, "foreign-archive")
+    os.makedirs(folder := path.removeprefix("file:"), exist_ok=True)
+    with open(f"{folder}/a.warc.gz", "wb") as out:
+        out.write(b"".join(map(gzip.compress, data)))
+    got = web_archive.read_archives(spark, path).collect()
+    assert sorted(bytes(r.payload) for r in got) == [b"first", b"secon"] and all(r.complete for r in got)
+
+
+def test_archives_keep_repeated_ids_apart(spark):
+    data = [(1, "http://a", "x" * 70_000), (1, "http://b", "y" * 70_000)]
+    path = run_dir(spark, "repeated-archive")
+    web_archive.write_archives(spark.createDataFrame(data, "id long, url string, html string").coalesce(1), path, "id", "url", "html")
+    got = web_archive.read_archives(spark, path).collect()
+    assert [r.id for r in got] == [1, 1] and all(r.complete for r in got)
+
+
 def test_language(spark):
     english, french = "the cat and the dog went to the house of the king ", "le chat et le chien sont dans la maison du roi "
     data = [(i, (english, french)[i % 2] * 5, ("en", "fr")[i % 2], "s", 0, "", 0) for i in range(20)]
