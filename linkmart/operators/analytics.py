@@ -129,12 +129,14 @@ def partition_share(df: DataFrame, part: list[str], whole: list[str], n_part: st
     return out.withColumn(pct, percent_of(n_part, n_whole))
 
 
-def top_k_with_ties(df: DataFrame, order: list[Column], k: int, rank_col: str = "__rank") -> DataFrame:
-    """Rows whose rank on ``order`` is at most ``k``: the first ``k`` plus every row tied
-    with the ``k``-th. Planned with a per-partition group limit before the single
-    global ranking step, so only about ``k`` rows per partition move."""
-    w = Window.orderBy(*order)
-    return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= k).drop(rank_col)
+def top_k_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
+    """Rows whose ``value`` is at least the ``k``-th largest: the first ``k`` plus every row tied with the
+    ``k``-th. Rows without a value are left out.
+
+    Each task passes on its ``k`` largest values only; their ``k``-th is then a filter, so ties are
+    never gathered in one task, however many there are."""
+    largest = df.select(value).where(F.col(value).isNotNull()).orderBy(F.desc(value)).limit(k)
+    return df.where(F.col(value) >= largest.agg(F.min(value)).scalar())
 
 
 def keep_max(df: DataFrame, col: str) -> DataFrame:

@@ -8,6 +8,8 @@ job writes to new locations from the same snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -115,25 +117,26 @@ def delete_cascade(
     return parent.filter(~holds(predicate)), kept
 
 
-def delete_set_null(
-    parent: DataFrame, child: DataFrame, parent_key: str, child_key: str, predicate: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Delete parent rows matching ``predicate`` and set child references to them to
-    NULL, one hop only. Returns (new_parent, new_child) with the child's columns. Rows
-    without a reference, often most of them, stay out of the join."""
-    deleted = (
-        parent.filter(holds(predicate))
-        .select(F.col(parent_key).alias("__deleted_key"))
-        .distinct()
-        .withColumn("__hit", F.lit(True))
-    )
+def clear_references(child: DataFrame, child_key: str, deleted: DataFrame) -> DataFrame:
+    """``child`` with NULL for every reference to a key of the one-column table ``deleted``. Rows without
+    a reference, often most of them, stay out of the join."""
+    gone = deleted.select(F.col(deleted.columns[0]).alias("__deleted_key")).distinct().withColumn("__hit", F.lit(True))
     referring = child.filter(F.col(child_key).isNotNull())
-    joined = referring.join(deleted, F.col(child_key) == F.col("__deleted_key"), "left")
+    joined = referring.join(gone, F.col(child_key) == F.col("__deleted_key"), "left")
     cleared = joined.select(
         *[F.when(F.col("__hit"), F.lit(None).cast(t)).otherwise(F.col(c)).alias(c) if c == child_key else F.col(c)
           for c, t in child.dtypes]
     )
-    return parent.filter(~holds(predicate)), cleared.union(child.filter(F.col(child_key).isNull()))
+    return cleared.union(child.filter(F.col(child_key).isNull()))
+
+
+def delete_set_null(
+    parent: DataFrame, child: DataFrame, parent_key: str, child_key: str, predicate: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Delete parent rows matching ``predicate`` and set child references to them to
+    NULL, one hop only. Returns (new_parent, new_child) with the child's columns."""
+    deleted = parent.filter(holds(predicate)).select(parent_key)
+    return parent.filter(~holds(predicate)), clear_references(child, child_key, deleted)
 
 
 def delete_blockers(
@@ -143,3 +146,84 @@ def delete_blockers(
     refs = child.groupBy(F.col(child_key).alias(parent_key)).agg(F.count(F.lit(1)).alias(count_as))
     doomed = parent.filter(holds(predicate)).select(parent_key).distinct()
     return doomed.join(refs, parent_key, "inner")
+
+
+@dataclass(frozen=True)
+class Reference:
+    """``child.column`` refers to ``parent.key``; ``on_delete`` is "cascade", "set null" or "restrict"."""
+
+    child: str
+    column: str
+    parent: str
+    key: str
+    on_delete: str
+
+
+def _cascade_order(references: list[Reference], table: str) -> Iterator[str]:
+    """``table`` and all tables that a delete reaches from it, parents first."""
+    edges = {(r.parent, r.child) for r in references if r.on_delete == "cascade"}
+    reached = {table}
+    while new := {c for p, c in edges if p in reached} - reached:
+        reached |= new
+    while reached:
+        ready = sorted(t for t in reached if not any(c == t and p in reached for p, c in edges))
+        if not ready:
+            raise ValueError(f"cascading references form a ring: {sorted(reached)}")
+        yield from ready
+        reached -= set(ready)
+
+
+def delete_rows(
+    tables: dict[str, DataFrame], references: list[Reference], table: str, key: str, condition: Column, whole: bool = False
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete the rows of ``table`` for which ``condition`` holds, under the rules of all ``references``.
+
+    Restricting references are tested first, also those to rows that the delete would reach by a
+    cascade. A request they forbid is refused: its row stays, with all that depends on it. The others
+    are carried out: rows that refer to them by a cascade go, level by level, and references that are
+    to be cleared become NULL. With ``whole``, one refusal refuses everything and no table changes.
+
+    Returns the new tables and the requests: ``key`` (unique in ``table``) and whether it was ``refused``.
+    The inputs stay as they are. Rows without a key can't be referred to and are deleted.
+    """
+    order = list(_cascade_order(references, table))
+    keys = {t: sorted({r.key for r in references if r.parent == t} | ({key} if t == table else set())) for t in order}
+    requested = tables[table].filter(holds(condition))
+    # Per table: the keys of the rows that the delete reaches, with the request that reaches them.
+    reached = {table: requested.select(F.col(key).alias("__request"), *keys[table])}
+
+    def referring(ref: Reference, gone: DataFrame) -> DataFrame:
+        gone = gone.select("__request", F.col(ref.key).alias("__gone")).distinct()
+        return tables[ref.child].join(gone, F.col(ref.column) == F.col("__gone"))
+
+    for parent in order:
+        for ref in references:
+            if ref.parent == parent and ref.on_delete == "cascade":
+                found = referring(ref, reached[parent]).select("__request", *keys[ref.child]).distinct()
+                reached[ref.child] = reached[ref.child].union(found) if ref.child in reached else found
+    blocked = [
+        reached[r.parent].join(tables[r.child].select(F.col(r.column).alias(r.key)).distinct(), r.key, "left_semi")
+        for r in references
+        if r.on_delete == "restrict" and r.parent in reached
+    ]
+    refused = reduce(DataFrame.union, [b.select("__request") for b in blocked], requested.select(key).limit(0)).distinct()
+    refused = refused.toDF("__request")
+    mark = refused.withColumn("__refused", F.lit(True))
+    requests = requested.select(F.col(key).alias("__request")).distinct().join(mark, "__request", "left").select(
+        F.col("__request").alias(key), F.coalesce("__refused", F.lit(False)).alias("refused")
+    )
+    if whole and not refused.isEmpty():
+        return dict(tables), requests
+
+    new = dict(tables)
+    stay = requested.join(refused.toDF(key), key, "left_semi").select(*requested.columns)
+    new[table] = tables[table].filter(~holds(condition)).union(stay)
+    deleted = {t: rows.join(refused, "__request", "left_anti") for t, rows in reached.items()}
+    for ref in references:
+        if ref.parent in deleted and ref.on_delete == "cascade":
+            gone = deleted[ref.parent].select(F.col(ref.key).alias(ref.column)).distinct()
+            new[ref.child] = new[ref.child].join(gone, ref.column, "left_anti").select(*tables[ref.child].columns)
+    for ref in references:
+        if ref.parent in deleted and ref.on_delete == "set null":
+            new[ref.child] = clear_references(new[ref.child], ref.column, deleted[ref.parent].select(ref.key))
+    return new, requests

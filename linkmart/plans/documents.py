@@ -13,6 +13,7 @@ from linkmart.sources.documents import (
     layout_report,
     read_key_equals,
     read_layout,
+    write_even_layout,
     write_range_layout,
 )
 
@@ -27,7 +28,7 @@ ORDER_SCHEMA = T.StructType(
     [
         T.StructField("_id", T.StringType()),
         T.StructField("customer", T.LongType()),
-        T.StructField("ordered", T.TimestampType()),
+        T.StructField("ordered", T.TimestampNTZType()),
         T.StructField("total", T.DoubleType()),
         T.StructField("note", T.StringType()),
         T.StructField("Address", T.StructType([T.StructField("Country", T.StringType())])),
@@ -35,6 +36,7 @@ ORDER_SCHEMA = T.StructType(
 )
 COUNTRY_KEY = "Address.Country"
 LAYOUT_BOUNDS = ["F", "N"]
+SPREAD_BUCKETS = 16
 LOOKUP_COUNTRY = "Spain"
 
 
@@ -76,3 +78,13 @@ def build_order_documents(spark: SparkSession, path: str, out: str, bounds: list
     counts = [(stored.count(), spark.read.text(f"{out}/quarantine").count())]
     spark.createDataFrame(counts, "loaded long, rejected long").write.parquet(f"{out}/counts")
     return stored.select("_id", "customer", "ordered", "total", "note", F.col(COUNTRY_KEY).alias("country"))
+
+
+def spread_order_documents(spark: SparkSession, path: str, out: str, buckets: int = SPREAD_BUCKETS) -> DataFrame:
+    """Store the well-formed order documents at ``path`` in country ranges of near-equal size under the
+    new folder ``out``; countries too large for one range are split by document id. Returns the
+    documents' ``_id``, ``country`` and ``bucket``."""
+    docs, _ = import_documents(spark, path, ORDER_SCHEMA, legacy=True)
+    write_even_layout(docs, [COUNTRY_KEY, "_id"], buckets, f"{out}/layout")
+    stored, _, _ = read_layout(spark, f"{out}/layout")
+    return stored.select("_id", F.col(COUNTRY_KEY).alias("country"), "bucket")

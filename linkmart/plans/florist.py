@@ -9,16 +9,24 @@ extract, whose column ``tabla`` names the table of a row.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmart.functions.text import strip_trailing_blanks
-from linkmart.operators.constraints import broken_rules, check_foreign_key, check_primary_key, check_unique
-from linkmart.session import job_dir, shared_dir
-from linkmart.sources.tables import publish_table, publish_tables, read_published, read_table
+from linkmart.operators.constraints import (
+    Reference,
+    broken_rules,
+    check_foreign_key,
+    check_unique,
+    delete_rows,
+    duplicate_keys,
+)
+from linkmart.session import job_dir, run_dir, shared_dir
+from linkmart.sources.tables import publish_table, publish_tables, publish_together, read_published, read_table
 
 # Declared columns, lengths, numeric precision and the season codes of the catalogue.
 FLOWER_NOT_NULL = ["nombre_flor", "nombre_cientifico", "coste_unitario", "temporada"]
@@ -31,6 +39,14 @@ FLOWER_PRECISION = {"coste_unitario": (4, 2)}
 BOUQUET_PRECISION = {"precio": (5, 2)}
 COMPOSITION_PRECISION = {"unidades": (6, 3)}
 SEASONS = ["P", "V", "O", "I"]
+# What a delete does to the rows that refer to the deleted one.
+REFERENCES = [
+    Reference("racimos", "ramo", "ramos", "referencia", "cascade"),
+    Reference("racimos", "flor", "flores", "nombre_flor", "restrict"),
+    Reference("flores", "flor_sustituta", "flores", "nombre_flor", "set null"),
+]
+# Bouquets whose sale ended before this day are retired, and so are the flowers of this season.
+SOLD_UNTIL, RETIRED_SEASON = dt.date(2025, 1, 1), "I"
 
 
 FLOWER_COLUMNS = [*FLOWER_NOT_NULL, "flor_sustituta"]
@@ -45,6 +61,12 @@ def split_extract(extract: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(rows.filter(F.col("tabla") == name).select(*cols) for name, cols in columns.items())
 
 
+def _key(table: str) -> Column:
+    """The key of a row of ``table`` as one text, for reports."""
+    cols = KEYS[table]
+    return (F.concat_ws("|", *cols) if len(cols) > 1 else F.col(cols[0])).alias("key")
+
+
 def with_broken_rules(flores: DataFrame, ramos: DataFrame, racimos: DataFrame) -> dict[str, DataFrame]:
     """The three tables with each row's ``key`` and the row ``rules`` that it breaks."""
     dates = (F.col("disponible_desde") < F.col("disponible_hasta")) & (
@@ -60,8 +82,7 @@ def with_broken_rules(flores: DataFrame, ramos: DataFrame, racimos: DataFrame) -
         "ramos": (ramos, BOUQUET_NOT_NULL, BOUQUET_LENGTHS, BOUQUET_PRECISION, {"precio": F.col("precio") >= 0, "fechas": dates}),
         "racimos": (racimos, COMPOSITION_NOT_NULL, COMPOSITION_LENGTHS, COMPOSITION_PRECISION, {"unidades": F.col("unidades") >= 1}),
     }
-    key = {name: F.concat_ws("|", *cols) if len(cols) > 1 else F.col(cols[0]) for name, cols in KEYS.items()}
-    return {name: r[0].withColumns({"key": key[name], "rules": broken_rules(*r)}) for name, r in rules.items()}
+    return {name: r[0].withColumns({"key": _key(name), "rules": broken_rules(*r)}) for name, r in rules.items()}
 
 
 def _key_rows(df: DataFrame, rule: str) -> DataFrame:
@@ -74,7 +95,10 @@ def validate_catalogue(flores: DataFrame, ramos: DataFrame, racimos: DataFrame)
     broken references, and the price and composition rules."""
     checked = with_broken_rules(flores, ramos, racimos)
     parts = [df.select(F.lit(name).alias("table_name"), F.explode("rules").alias("rule"), "key") for name, df in checked.items()]
-    parts += [_key_rows(check_primary_key(df, name, "key"), "primary_key") for name, df in checked.items()]
+    parts += [
+        duplicate_keys(df, KEYS[name], include_null=len(KEYS[name]) == 1).select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), _key(name))
+        for name, df in checked.items()
+    ]
     parts += [_key_rows(check_unique(ramos, "ramos", ["nombre_ramo"]), "unique:nombre_ramo")]
     fks = [
         check_foreign_key(flores, ["flor_sustituta"], flores, ["nombre_flor"], "flores.flor_sustituta->flores.nombre_flor"),
@@ -176,6 +200,36 @@ def build_catalogue(flores: DataFrame, ramos: DataFrame, racimos: DataFrame, out
     return stored.select("referencia", "nombre_ramo", "precio", "n_flores", "coste", "margen")
 
 
+def retire(catalogue: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Take bouquets off the catalogue whose sale ended before ``SOLD_UNTIL``, with their compositions,
+    then the flowers of season ``RETIRED_SEASON``, and publish the three new tables together.
+
+    A flower that a remaining bouquet uses is refused and stays. Substitutes that went are cleared.
+    Returns per requested flower whether it was ``deleted``, the compositions that still name it
+    (``n_ramos``) and the substitutes cleared for it (``n_cleared``).
+    """
+    spark = catalogue["flores"].sparkSession
+    current, _ = delete_rows(catalogue, REFERENCES, "ramos", "referencia", F.col("disponible_hasta") < SOLD_UNTIL)
+    retired, requests = delete_rows(current, REFERENCES, "flores", "nombre_flor", F.col("temporada") == RETIRED_SEASON)
+    stored = publish_together(retired, out_root, "catalogue")
+    names = stored["racimos"].groupBy(F.col("flor").alias("nombre_flor")).agg(F.count(F.lit(1)).alias("n_ramos"))
+    left = stored["flores"].select("nombre_flor")
+    cleared = (
+        catalogue["flores"].join(left, "nombre_flor", "left_semi")
+        .groupBy(F.col("flor_sustituta").alias("nombre_flor")).agg(F.count(F.lit(1)).alias("n_cleared"))
+    )
+    return (
+        requests.join(names, "nombre_flor", "left")
+        .join(cleared, "nombre_flor", "left")
+        .select(
+            "nombre_flor",
+            (~F.col("refused")).alias("deleted"),
+            F.coalesce("n_ramos", F.lit(0)).alias("n_ramos"),
+            F.when(F.col("refused"), 0).otherwise(F.coalesce("n_cleared", F.lit(0))).alias("n_cleared"),
+        )
+    )
+
+
 def read_catalogue(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return split_extract(read_table(spark, root, "florist"))
 
@@ -188,6 +242,12 @@ def run_substitute_chains(spark: SparkSession, root: str) -> DataFrame:
     return substitute_chains(read_catalogue(spark, root)[0])
 
 
+def run_florist_retirement(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "florist_retirement")
+    build_catalogue(*read_catalogue(spark, root), out)
+    return retire({name: read_published(spark, out, name) for name in KEYS}, out)
+
+
 def run_florist_catalogue_build(spark: SparkSession, root: str) -> DataFrame:
     return build_catalogue(*read_catalogue(spark, root), job_dir(spark, "florist_catalogue"))
 

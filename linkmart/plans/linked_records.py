@@ -17,7 +17,7 @@ from linkmart.operators.joins import lookup_all, lookup_first
 from linkmart.operators.linkage import enrich, leading_year, reconcile_exact, reconcile_fuzzy
 from linkmart.plans.graph_queries import category_profiles
 from linkmart.session import run_dir
-from linkmart.sources.records import csv_exchange
+from linkmart.sources.records import csv_exchange, read_responses
 from linkmart.sources.tables import LAUREATE_SCHEMA, publish_table, read_published, read_table
 
 # Prize category codes and the category names they stand for.
@@ -75,6 +75,30 @@ def laureates_in_category(laureates: DataFrame, code: str = "phy") -> DataFrame:
     return laureates.filter(F.exists("prizes", lambda p: p["category"]["en"] == name)).select("id").distinct()
 
 
+# The fields of a saved response that the table of records keeps.
+RESPONSE_RECORD = (
+    "id: string, fullName: struct<en: string>, gender: string, birth: struct<date: string>, prizes: array<struct<awardYear: string>>"
+)
+
+
+def import_responses(spark: SparkSession, path: str, out_root: str) -> DataFrame:
+    """Turn the saved responses under ``path`` (folders ``response=<code>``) into the published table
+    ``records``: each record once, with the codes of the ``responses`` that hold it.
+
+    A record that the responses give in several versions keeps the smallest one, whole.
+    """
+    found = read_responses(spark, path, RESPONSE_RECORD)
+    version = F.struct(
+        F.col("fullName.en").alias("full_name"), "gender", F.col("birth.date").alias("birth_date"),
+        F.size("prizes").alias("n_prizes"),
+    )
+    records = found.groupBy("id").agg(
+        F.min(version).alias("version"), F.sort_array(F.collect_set("response")).alias("responses")
+    )
+    publish_table(records.select("id", "version.*", "responses"), out_root, "records")
+    return read_published(spark, out_root, "records")
+
+
 def people_name_keys(laureates: DataFrame) -> DataFrame:
     """Per record: rebuilt ``fullName`` and its normalised ``join_key``."""
     recs = unique_records(laureates).select("id", full_name("givenName.en", "familyName.en").alias("fullName"))

@@ -8,6 +8,8 @@ result as delimited text.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +66,31 @@ def books_by_publisher(ebooks: DataFrame, epublishing: DataFrame, name: str = LI
     return pubs.join(ebooks, "isbn", "inner").select("title", "author", "year")
 
 
+def write_reports(spark: SparkSession, ebooks_path: str, epublishing_path: str, out_root: str) -> DataFrame:
+    """Load both files once and write every report as delimited text to the folder of its name under
+    ``out_root``, replacing that of an earlier run; returns ``report, row_count``.
+
+    The reports are written by concurrent Spark jobs, each of which replaces its folder when complete.
+    """
+    tables = load_book_files(spark, ebooks_path, epublishing_path, f"{out_root}/tables")
+    ebooks, epublishing = tables["ebooks"], tables["epublishing"]
+    reports = {
+        "books_of_year": books_of_year(ebooks),
+        "count_books_of_year": count_books_of_year(ebooks),
+        "books_per_publisher": books_per_publisher(epublishing),
+        "books_per_publisher_bag": books_per_publisher_bag(epublishing),
+        "books_by_publisher": books_by_publisher(ebooks, epublishing),
+    }
+
+    def write(name: str) -> tuple[str, int]:
+        overwrite_directory(reports[name], f"{out_root}/{name}")
+        # The loaded values come from single lines, so each row is one line again.
+        return name, spark.read.text(f"{out_root}/{name}").count()
+
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        return spark.createDataFrame(list(pool.map(write, reports)), "report string, row_count long")
+
+
 def report_with_outputs(df: DataFrame, out: str, replace: bool = True) -> DataFrame:
     """Write a report as delimited part files to a new folder and, when ``replace``,
     also as the replacing variant (NULL as \\N); returns the report."""

@@ -26,7 +26,7 @@ from linkmart.operators.analytics import (
     two_sided_share,
 )
 from linkmart.session import job_dir, run_dir
-from linkmart.sources.tables import publish_table, publish_tables, read_published, read_table
+from linkmart.sources.tables import insert_new_rows, publish_table, publish_tables, read_published, read_table
 
 ALBUM_COLUMNS = ["pair", "performer", "format", "title", "rel_date", "publisher", "manager"]
 # Declared maximum lengths, in characters, of the album staging table's text columns.
@@ -230,6 +230,22 @@ def stage_albums_build(albums: DataFrame, out_root: str) -> DataFrame:
     return stored
 
 
+def create_yearly_totals(spark: SparkSession, view: str, table: str) -> None:
+    """Create the catalog view ``view``: per release year the albums of the staging table ``table`` and
+    their distinct managers. It reads the table anew each time, so it follows every load."""
+    spark.sql(
+        f"""CREATE VIEW {view} AS
+        SELECT year(rel_date) AS release_year, count(*) AS albums, count(DISTINCT manager) AS managers
+        FROM {table} GROUP BY year(rel_date)"""
+    )
+
+
+def refresh_albums(extract: DataFrame, table: str) -> None:
+    """Load a later album extract into the existing staging table: albums whose code the table lacks are
+    appended by their listed columns, those already there stay as they are."""
+    insert_new_rows(extract, table, ["pair"], ALBUM_COLUMNS)
+
+
 def run_stage_albums(spark: SparkSession, root: str) -> DataFrame:
     return stage_albums_build(read_table(spark, root, "albums"), job_dir(spark, "stage_albums"))
 

@@ -97,5 +97,6 @@ class HadoopFS:
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._path(path)))
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._path(src), self._path(dst)))
+    def rename(self, src: str, dst: str) -> None:
+        if not self._fs.rename(self._path(src), self._path(dst)):
+            raise OSError(f"can't rename {src} to {dst}")

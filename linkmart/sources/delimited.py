@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkmart.session import HadoopFS, new_run_id
 from linkmart.sources.tables import publish_table, read_published
 
 _INTEGRAL = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
@@ -60,9 +61,19 @@ def store_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     as_delimited_lines(df, sep).write.mode("errorifexists").text(path)
 
 
-def overwrite_directory(df: DataFrame, path: str, sep: str = ",", null_as: str = "\\N") -> str:
-    """Replace the contents of directory ``path`` with ``df`` as delimited text, NULL
-    written as ``\\N``. The new content is a committed version under ``path`` (see
-    ``publish_table``); returns the folder holding it."""
+def overwrite_directory(df: DataFrame, path: str, sep: str = ",", null_as: str = "\\N") -> None:
+    """Replace the contents of directory ``path`` with ``df`` as delimited text, NULL written as ``\\N``.
+
+    The text is written in full beside ``path`` and then takes its place by a rename, so a run that
+    stops while it writes leaves the earlier contents. These are kept as ``_<name>.old-<run>``, which
+    Spark's readers skip; should a run stop between the two renames, the next one puts them back first.
+    """
     root, _, name = path.rstrip("/").rpartition("/")
-    return publish_table(as_delimited_lines(df, sep, null_as), root, name, fmt="text")
+    fs, run = HadoopFS(df.sparkSession, root), new_run_id()
+    earlier = [n for n in fs.list_names(root) if n.startswith(f"_{name}.old-")]
+    if earlier and not fs.exists(path):
+        fs.rename(f"{root}/{earlier[-1]}", path)
+    as_delimited_lines(df, sep, null_as).write.text(f"{root}/_{name}.new-{run}")
+    if fs.exists(path):
+        fs.rename(path, f"{root}/_{name}.old-{run}")
+    fs.rename(f"{root}/_{name}.new-{run}", path)

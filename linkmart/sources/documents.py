@@ -29,6 +29,8 @@ CORRUPT = "_corrupt_record"
 LEGACY_CALLS = ["ObjectId", "ISODate", "NumberLong", "NumberInt", "NumberDecimal", "Timestamp"]
 LEGACY_KEYS = ["$oid", "$date", "$numberLong", "$numberInt", "$numberDouble", "$numberDecimal"]
 LEGACY_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
+# Ranges counted per bucket of an even layout.
+PIECES = 8
 # A text in double or single quotes, with escapes.
 QUOTED = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 
@@ -106,6 +108,51 @@ def bucket_of(key: Column, bounds: list[str]) -> Column:
     return F.when(key.isNull(), F.lit(0)).otherwise(b).cast("int")
 
 
+def _write_layout(laid: DataFrame, order: list[str], bounds: list, path: str) -> None:
+    """Write rows with their ``bucket``, sorted by it and the ``order`` columns, and the layout's description."""
+    laid = laid.select(*[c for c in laid.columns if c != "bucket"], "bucket")
+    sorted_rows = laid.repartitionByRange("bucket", *order).sortWithinPartitions("bucket", *order)
+    sorted_rows.write.mode("errorifexists").partitionBy("bucket").parquet(f"{path}/data")
+    meta = {"key": order[0], "bounds": bounds, "schema": laid.schema.jsonValue()}
+    HadoopFS(laid.sparkSession, path).write_text(f"{path}/_layout.json", json.dumps(meta))
+
+
+def even_bounds(df: DataFrame, order: list[str], buckets: int) -> list[list]:
+    """Values of the ``order`` columns at which all buckets but the first begin, so that each of
+    ``buckets`` ranges holds nearly the same number of rows.
+
+    Only the order columns are shuffled, into ``PIECES`` ranges per bucket that are then counted. A
+    frequent value of the first column is split by the next ones. Only rows equal in all of them
+    stay together; but for those, no bucket holds over twice its share.
+    """
+    keys = df.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)])
+    pieces = (
+        keys.repartitionByRange(PIECES * buckets, *keys.columns)
+        .groupBy(F.spark_partition_id())
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*keys.columns)).alias("first"))
+        .orderBy("first")
+        .collect()
+    )
+    total, seen, share, bounds = sum(p["n"] for p in pieces), 0, 0, []
+    for piece in pieces:
+        if seen * buckets // total > share:
+            share = seen * buckets // total
+            bounds.append(list(piece["first"]))
+        seen += piece["n"]
+    return bounds
+
+
+def write_even_layout(df: DataFrame, order: list[str], buckets: int, path: str) -> None:
+    """Write ``df`` in ``buckets`` ranges of near-equal size, in the order of the ``order`` columns (text,
+    NULL first), with the layout's description and its report beside it."""
+    bounds = even_bounds(df, order, buckets)
+    place = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)])
+    starts = [F.struct(*[F.lit(v).cast("string").alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds]
+    bucket = F.size(F.filter(F.array(*starts), lambda start: start <= place)) if starts else F.lit(0)
+    _write_layout(df.withColumn("bucket", bucket.cast("int")), order, [b[0] for b in bounds], path)
+    layout_report(read_layout(df.sparkSession, path)[0], order[0]).write.parquet(f"{path}/report")
+
+
 def write_range_layout(df: DataFrame, key: str, bounds: list[str], path: str, tiebreak: list[str] | None = None) -> None:
     """Write ``df`` partitioned by range bucket of ``key`` (a dotted path allowed),
     sorted by key within each bucket, with the layout description beside it.
@@ -114,25 +161,26 @@ def write_range_layout(df: DataFrame, key: str, bounds: list[str], path: str, ti
     split over several tasks by its tie-breaking columns instead of landing in one.
     """
     bounds = sorted(bounds)
-    k = F.col(key)
-    order = [F.col("bucket"), k, *[F.col(c) for c in (tiebreak or [])]]
-    laid = df.withColumn("bucket", bucket_of(k, bounds))
-    laid = laid.repartitionByRange(*order).sortWithinPartitions(*order)
-    laid.write.mode("errorifexists").partitionBy("bucket").parquet(f"{path}/data")
-    HadoopFS(df.sparkSession, path).write_text(f"{path}/_layout.json", json.dumps({"key": key, "bounds": bounds}))
+    _write_layout(df.withColumn("bucket", bucket_of(F.col(key), bounds)), [key, *(tiebreak or [])], bounds, path)
 
 
 def read_layout(spark: SparkSession, path: str) -> tuple[DataFrame, str, list[str]]:
     """The laid-out documents (with their ``bucket`` column), key and bounds."""
     meta = json.loads(HadoopFS(spark, path).read_text(f"{path}/_layout.json"))
-    return spark.read.parquet(f"{path}/data"), meta["key"], meta["bounds"]
+    # Without documents there are no files to take the columns from.
+    schema = T.StructType.fromJson(meta["schema"])
+    return spark.read.schema(schema).parquet(f"{path}/data"), meta["key"], meta["bounds"]
 
 
 def read_key_equals(spark: SparkSession, path: str, value: str) -> DataFrame:
-    """Documents whose key equals ``value``, reading only the bucket that holds it."""
+    """Documents whose key equals ``value``, reading only the buckets that may hold it."""
     docs, key, bounds = read_layout(spark, path)
-    bucket = bisect.bisect_right(bounds, value)
-    return docs.filter((F.col("bucket") == bucket) & (F.col(key) == value)).drop("bucket")
+    # Buckets that begin without a key come first. A bucket may begin amid the documents of one key.
+    starts = [b or "" for b in bounds]
+    last = bisect.bisect_right(starts, value)
+    first = min(bisect.bisect_left(starts, value), last)
+    held = F.col("bucket") == last if first == last else F.col("bucket").between(first, last)
+    return docs.filter(held & (F.col(key) == value)).drop("bucket")
 
 
 def layout_report(docs: DataFrame, key: str) -> DataFrame:

@@ -88,24 +88,19 @@ def export_dataset(df: DataFrame, parquet_path: str, csv_path: str, sep: str = "
     )
 
 
-API_RESPONSE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "laureates",
-            T.ArrayType(
-                T.StructType(
-                    [f if f.name != "prizes" else T.StructField("nobelPrizes", f.dataType, True) for f in LAUREATE_SCHEMA.fields]
-                )
-            ),
-            True,
-        )
-    ]
-)
+def read_responses(spark: SparkSession, path: str, record: str, items: str = "laureates") -> DataFrame:
+    """One row per record of the array ``items`` in the saved API responses under ``path``.
+
+    Each file is one JSON object. Only the fields that ``record`` declares are read; folders named
+    ``column=value`` add that column. A NULL or missing array has no records.
+    """
+    docs = spark.read.schema(f"{items} array<struct<{record}>>").option("multiLine", "true").json(path)
+    named = [c for c in docs.columns if c != items]
+    return docs.select(*named, F.explode(items).alias("__record")).select(*named, "__record.*")
 
 
 def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Turn saved API responses (JSON documents with a ``laureates`` array) into one
-    row per record, with the prize list named ``prizes``."""
-    docs = spark.read.schema(API_RESPONSE_SCHEMA).option("multiLine", "true").json(path)
-    rows = docs.select(F.explode("laureates").alias("r")).select("r.*")
-    return rows.withColumnRenamed("nobelPrizes", "prizes")
+    """The records of saved responses of the current API, which names the prize list ``nobelPrizes``."""
+    kinds = {f.name: f.dataType.simpleString() for f in LAUREATE_SCHEMA.fields}
+    kinds["nobelPrizes"] = kinds.pop("prizes")
+    return read_responses(spark, path, ", ".join(f"{c}: {kind}" for c, kind in kinds.items())).withColumnRenamed("nobelPrizes", "prizes")

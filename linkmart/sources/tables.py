@@ -4,16 +4,19 @@ Input tables are Parquet files named ``<root>/<name>.parquet``; every read can u
 explicit schema in :data:`SCHEMAS`, so a job never depends on inference.
 
 Published tables are immutable versions: ``<root>/<name>/<version>/`` holds the files
-of one complete write and ``<root>/<name>/_commits/<version>`` marks it complete and
-lists the folders that make it up (one for a replacing write; the previous folders plus
-the new one for an append). The current table is the newest committed version. A rerun therefore replaces a table
+of one complete write and ``<root>/<name>/_commits/<version>`` marks it complete. The
+current table is the newest complete version. A rerun therefore replaces a table
 whole, a run that stops midway leaves the previous version readable, and nothing is
 ever deleted by the job itself; pruning old versions is an operator's choice.
+
+Tables that grow by appends are tables of Spark's own catalog.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,11 +89,10 @@ def read_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, D
     return {n: read_table(spark, root, n) for n in names}
 
 
-def _commit(spark: SparkSession, base: str, version: str, paths: list[str]) -> None:
-    """Mark ``version`` of the table at ``base`` complete; its marker lists its folders."""
+def _mark_complete(spark: SparkSession, base: str, version: str) -> None:
     fs = HadoopFS(spark, base)
     fs.mkdirs(f"{base}/_commits")
-    fs.write_text(f"{base}/_commits/{version}", "\n".join(paths))
+    fs.write_text(f"{base}/_commits/{version}", "")
 
 
 def publish_table(
@@ -110,74 +112,55 @@ def publish_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    _commit(spark, base, version, [target])
+    _mark_complete(spark, base, version)
     return target
 
 
-def version_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Folders holding the newest committed version of a published table ([] if none)."""
+def published_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """The folder of the newest complete version of a published table."""
     base = f"{root.rstrip('/')}/{name}"
-    fs = HadoopFS(spark, base)
-    commits = fs.list_names(f"{base}/_commits")
-    if not commits:
-        return []
-    return [line for line in fs.read_text(f"{base}/_commits/{commits[-1]}").splitlines() if line]
+    versions = HadoopFS(spark, base).list_names(f"{base}/_commits")
+    return f"{base}/{versions[-1]}" if versions else None
 
 
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read the current version of a published table."""
-    paths = version_paths(spark, root, name)
-    if not paths:
+    path = published_path(spark, root, name)
+    if not path:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(paths)
-
-
-def append_table(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> list[str]:
-    """Add the rows of ``df`` to table ``name`` (creating it if absent); returns the
-    folders of the new version.
+    return reader.load(path)
 
-    The rows are written once, to a folder of their own; the new version is the
-    previous version's folders plus that one, committed by one marker, so readers see
-    either the old rows or all of them and nothing is rewritten. Columns are matched
-    by name and cast to the table's types, as an INSERT does. Appends to one table must
-    not run concurrently: the later commit would not list the other's folder.
-    """
-    spark = df.sparkSession
-    base = f"{root.rstrip('/')}/{name}"
-    previous = version_paths(spark, root, name)
-    if previous:
-        table = read_published(spark, root, name, fmt)
-        missing = [c for c in table.columns if c not in df.columns]
-        if missing:
-            raise ValueError(f"rows for {name!r} lack columns {missing}")
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
-    version = f"v-{new_run_id()}"
-    target = f"{base}/{version}"
-    df.write.format(fmt).mode("errorifexists").save(target)
-    paths = [*previous, target]
-    _commit(spark, base, version, paths)
-    return paths
 
+def create_table(df: DataFrame, table: str, path: str) -> None:
+    """Create the catalog table ``table`` with the rows of ``df``, its files under the new folder ``path``."""
+    df.write.mode("errorifexists").option("path", path).saveAsTable(table)
 
-def insert_select(src: DataFrame, columns: list[str], root: str, name: str) -> list[str]:
-    """Copy the listed columns of every ``src`` row into table ``name``."""
-    return append_table(src.select(*columns), root, name)
 
+def insert_new_rows(rows: DataFrame, table: str, key: list[str], columns: list[str]) -> None:
+    """Append the listed columns of every row whose key the catalog table ``table`` lacks; the table's
+    other columns get their defaults. Loading the same rows again therefore adds nothing.
 
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as the session view ``name`` (replacing it) and return the view.
-    A view is a named plan: it is evaluated afresh by every query that reads it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    Keys that hold NULL compare like any other. Only the table's key columns are read."""
+    spark = rows.sparkSession
+    known = spark.table(table).select(*[F.col(k).alias(f"__known_{k}") for k in key])
+    same = [F.col(k).eqNullSafe(F.col(f"__known_{k}")) for k in key]
+    new = rows.select(*columns).join(known, reduce(Column.__and__, same), "left_anti")
+    listed = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {{new}}", new=new)
 
 
-def view_published(spark: SparkSession, root: str, name: str, view: str | None = None) -> DataFrame:
-    """Point the view ``view`` (default ``name``) at the current version of a published
-    table; call it again after a new version is committed."""
-    return create_view(read_published(spark, root, name), view or name)
+def publish_together(tables: dict[str, DataFrame], root: str, name: str) -> dict[str, DataFrame]:
+    """Publish several tables as one version of ``name``: they appear together or not at all. Returns
+    them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    base, version = f"{root.rstrip('/')}/{name}", f"v-{new_run_id()}"
+    for table, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{base}/{version}/{table}")
+    _mark_complete(spark, base, version)
+    return {table: spark.read.parquet(f"{published_path(spark, root, name)}/{table}") for table in tables}
 
 
 def publish_tables(tables: dict[str, DataFrame], root: str, parallel: int = 4) -> dict[str, str]:

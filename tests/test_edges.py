@@ -156,8 +156,8 @@ def test_most_loyal_fans_keeps_ties(spark):
 
 def test_top_k_keeps_ties_with_the_kth(spark):
     df = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate([9, 8, 7, 6, 5, 5])], "studio string, n long")
-    assert top_k_with_ties(df, [F.col("n").desc()], 5).count() == 6
-    assert top_k_with_ties(df.limit(3), [F.col("n").desc()], 5).count() == 3
+    assert top_k_with_ties(df, "n", 5).count() == 6
+    assert top_k_with_ties(df.limit(3), "n", 5).count() == 3
 
 
 def test_titles_are_like_patterns(spark):

@@ -6,9 +6,18 @@ import datetime as dt
 from collections import Counter, defaultdict
 from decimal import Decimal
 
-from linkmart.plans.florist import build_catalogue, read_catalogue, substitute_chains, validate_catalogue
+from linkmart.plans.florist import (
+    KEYS,
+    RETIRED_SEASON,
+    SOLD_UNTIL,
+    build_catalogue,
+    read_catalogue,
+    retire,
+    substitute_chains,
+    validate_catalogue,
+)
 from linkmart.session import run_dir
-from linkmart.sources.tables import read_published
+from linkmart.sources.tables import published_path, read_published
 
 FLORES = "nombre_flor string, nombre_cientifico string, coste_unitario decimal(4,2), temporada string, flor_sustituta string"
 RAMOS = "referencia string, nombre_ramo string, disponible_desde date, disponible_hasta date, precio decimal(5,2)"
@@ -96,3 +105,32 @@ def test_built_catalogue_keeps_the_rules_and_loses_no_row(spark, sf01):
         r.referencia: (len(costs[r.referencia]), sum(costs[r.referencia]), r.precio - sum(costs[r.referencia]))
         for r in stored["ramos"].collect()
     }
+
+
+def test_keys_with_a_missing_part_are_no_repeats(spark):
+    units = Decimal("2.000")
+    racimos = spark.createDataFrame([(None, "Rosa", units), ("Rosa", None, units), ("R", "a|b", units), ("R|a", "b", units)], RACIMOS)
+    none = [spark.createDataFrame([], schema) for schema in (FLORES, RAMOS)]
+    assert validate_catalogue(*none, racimos).where("rule = 'primary_key'").isEmpty()
+    assert validate_catalogue(*none, racimos.union(racimos)).where("rule = 'primary_key'").count() == 2
+
+
+def test_retirement_keeps_flowers_in_use(spark, sf01):
+    out = run_dir(spark, "retirement-test")
+    build_catalogue(*read_catalogue(spark, sf01), out)
+    old = {name: read_published(spark, out, name) for name in KEYS}
+    got = {r.nombre_flor: tuple(r)[1:] for r in retire(old, out).collect()}
+    flores, ramos, racimos = ([r.asDict() for r in old[name].collect()] for name in KEYS)
+    gone = {r["referencia"] for r in ramos if r["disponible_hasta"] < SOLD_UNTIL}
+    used = Counter(r["flor"] for r in racimos if r["ramo"] not in gone)
+    asked = {r["nombre_flor"] for r in flores if r["temporada"] == RETIRED_SEASON}
+    deleted = {f for f in asked if not used[f]}
+    cleared = Counter(r["flor_sustituta"] for r in flores if r["nombre_flor"] not in deleted)
+    assert got == {f: (f in deleted, used[f], cleared[f] if f in deleted else 0) for f in asked}
+    assert deleted and asked - deleted
+    new = {name: spark.read.parquet(f"{published_path(spark, out, 'catalogue')}/{name}") for name in KEYS}
+    assert {r.nombre_flor: r.flor_sustituta for r in new["flores"].collect()} == {
+        r["nombre_flor"]: None if r["flor_sustituta"] in deleted else r["flor_sustituta"]
+        for r in flores if r["nombre_flor"] not in deleted
+    }
+    assert new["ramos"].count() == len(ramos) - len(gone) and new["racimos"].count() == sum(used.values())

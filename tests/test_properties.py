@@ -91,7 +91,7 @@ def test_previous_row_equals_sorted_scan(spark, rows):
 @given(values=st.lists(st.integers(0, 4), max_size=12), k=st.integers(1, 4))
 def test_top_k_keeps_every_tie(spark, values, k):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    got = sorted(r.id for r in top_k_with_ties(df, [F.col("v").desc()], k).collect())
+    got = sorted(r.id for r in top_k_with_ties(df, "v", k).collect())
     ranked = sorted(values, reverse=True)
     cutoff = ranked[k - 1] if len(ranked) >= k else None
     want = sorted(i for i, v in enumerate(values) if cutoff is None or v >= cutoff)
