@@ -118,6 +118,35 @@ def join_bindings(left: DataFrame, right: DataFrame, how: str = "inner", conditi
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def connected_groups(patterns: list[tuple]) -> list[list[tuple]]:
+    """The patterns in groups that share no variable with each other, in the given order."""
+    groups: list[list[tuple]] = []
+    for pat in patterns:
+        names = {t for t in pat if is_var(t)}
+        touching = [g for g in groups if any(names & set(other) for other in g)]
+        groups = [g for g in groups if g not in touching] + [[p for g in touching for p in g] + [pat]]
+    return groups
+
+
+def solutions(triples: DataFrame, patterns: list[tuple], returned: list[str]) -> DataFrame:
+    """Distinct texts of the ``returned`` variables over all solutions of ``patterns``.
+
+    Patterns need not be connected: a group none of whose variables is returned only has to have a
+    solution, so it becomes an existence test. Two groups that both return variables would pair every
+    solution of one with every solution of the other, and are refused.
+    """
+    wanted = {f"?{name}" for name in returned}
+    answers, tests = [], []
+    for group in connected_groups(patterns):
+        (answers if any(wanted & set(pat) for pat in group) else tests).append(group)
+    if len(answers) != 1:
+        raise ValueError("the returned variables must all occur in one connected group of patterns")
+    out = pattern_join(triples, answers[0]).select(*returned)
+    for group in tests:
+        out = out.where(pattern_join(triples, group).exists())
+    return out.distinct()
+
+
 def pattern_join(triples: DataFrame, patterns: list[tuple]) -> DataFrame:
     """Solutions of a basic graph pattern: the patterns' bindings joined on shared
     variables, starting from the pattern with the most constants and then always

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from linkmart.functions.names import full_name, name_key
 from linkmart.functions.text import col_of, empty_as_null, strip_outer_whitespace
 from linkmart.operators.graph import expand, lang_is, triple_match
+from linkmart.operators.joins import lookup_all, lookup_first
 from linkmart.session import shared_dir
 
 HUMAN_TYPE = "wd:entity/Q5"
@@ -94,14 +95,46 @@ def reconcile_exact(records: DataFrame, triples: DataFrame) -> DataFrame:
     return out.select("id", "entity_id", F.coalesce("status", F.lit("unmatched")).alias("status"))
 
 
+def near_keys(left: DataFrame, right: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of a ``join_key`` of ``left`` and a ``key`` of ``right`` whose similarity, 1 - levenshtein /
+    longer length, is at least ``threshold`` (over 0.5); empty and NULL keys have no partner.
+
+    The similarity bounds how many edits can part two keys of given lengths. A right key is cut into
+    one piece more than that, so a partner holds at least one piece unchanged, moved by no more
+    places than there are edits. Pairs are found by joining on length, piece number and text.
+    """
+    ratio = (1 - threshold) / threshold
+    edits = lambda length: F.floor(length * ratio + 1e-9).cast("int")
+    begin = lambda piece: F.floor(piece * F.col("l") / (F.col("edits") + 1)).cast("int")
+    cut = {"begin": begin(F.col("piece")), "size": begin(F.col("piece") + 1) - begin(F.col("piece"))}
+    numbered = F.explode(F.sequence(F.lit(0), "edits")).alias("piece")
+
+    pieces = right.select("key").where("key != ''").distinct().withColumn("l", F.length("key"))
+    pieces = pieces.withColumn("edits", edits(F.col("l"))).select("*", numbered).withColumns(cut)
+    pieces = pieces.select("key", "l", "piece", F.substring("key", F.col("begin") + 1, F.col("size")).alias("text"))
+
+    probes = left.select("join_key").where("join_key != ''").distinct().withColumn("n", F.length("join_key"))
+    lengths = F.sequence(F.ceil(F.col("n") * threshold - 1e-9).cast("int"), F.floor(F.col("n") / threshold + 1e-9).cast("int"))
+    probes = probes.select("*", F.explode(lengths).alias("l")).withColumn("edits", edits(F.col("l")))
+    probes = probes.select("*", numbered).withColumns(cut)
+    first = F.greatest(F.col("begin") - F.col("edits"), F.lit(0))
+    last = F.least(F.col("begin") + F.col("edits"), F.col("n") - F.col("size"))
+    places = F.when(first <= last, F.sequence(first, last))
+    probes = probes.select("join_key", "l", "piece", "size", F.explode(places).alias("place"))
+    text = F.substring("join_key", F.col("place") + 1, F.col("size")).alias("text")
+    found = probes.select("join_key", "l", "piece", text).distinct().join(pieces, ["l", "piece", "text"])
+    distance = F.levenshtein("join_key", "key") / F.greatest(F.length("join_key"), F.length("key"))
+    return found.select("join_key", "key").distinct().where(1 - distance >= threshold)
+
+
 def reconcile_fuzzy(
     records: DataFrame, triples: DataFrame, max_block: int | None = None, threshold: float = 0.8
 ) -> DataFrame:
     """(id, entity_id, score, status) per record of (id, join_key, record_year).
 
-    Candidates are human entities whose label key equals the record's key or shares a
-    key token with it, tokens held by more than ``max_block`` entities, if given,
-    being too common to block on. score = 1 - levenshtein / longer key length, the best over an
+    Candidates are all human entities with a label key near the record's key; with ``max_block``,
+    only those whose key equals it or shares a token with it that at most so many entities hold.
+    score = 1 - levenshtein / longer key length, the best over an
     entity's labels; candidates under ``threshold`` are dropped. The best (score, then
     birth-year agreement) wins; a tie on both is 'ambiguous'.
     """
@@ -109,29 +142,19 @@ def reconcile_fuzzy(
     shared_dir(records.sparkSession)
     keys = entity_keys(triples).checkpoint()
     records = records.select("id", "join_key", "record_year").checkpoint()
-    ent_tokens = keys.select("entity_id", "key", F.explode(F.split("key", " ")).alias("tok"))
-    usable = (
-        ent_tokens.groupBy("tok")
-        .agg(F.count_distinct("entity_id").alias("n_ent"))
-        .filter(F.lit(True) if max_block is None else F.col("n_ent") <= max_block)
-        .select("tok")
-    )
-    recs = records.filter(F.col("join_key") != "").select("id", "join_key", "record_year")
-    rec_tokens = recs.select("id", "join_key", "record_year", F.explode(F.split("join_key", " ")).alias("tok"))
-    by_token = rec_tokens.join(usable, "tok", "left_semi").join(ent_tokens, "tok", "inner")
-    by_key = recs.join(keys, recs["join_key"] == keys["key"], "inner")
-    cols = ["id", "join_key", "record_year", "entity_id", "key"]
-    cands = by_token.select(*cols).unionByName(by_key.select(*cols)).distinct()
+    if max_block is None:
+        pairs = records.join(near_keys(records, keys, threshold), "join_key").join(keys, "key")
+    else:
+        pairs = _sharing_a_token(records, keys, max_block)
     longer = F.greatest(F.length("join_key"), F.length("key"))
-    cands = cands.withColumn("score", F.lit(1.0) - F.levenshtein("join_key", "key") / longer)
+    cands = pairs.withColumn("score", F.lit(1.0) - F.levenshtein("join_key", "key") / longer)
     best = (
         cands.groupBy("id", "entity_id", "record_year")
         .agg(F.max("score").alias("score"))
         .filter(F.col("score") >= threshold)
     )
     best = _with_agreement(best, entity_birth_years(triples))
-    # A record's candidates are bounded (its tokens times max_block, plus namesakes
-    # of its key), so ranking them within the record is a small window.
+    # A record's candidates are the entities with nearly its name, so ranking them is a small window.
     rank_key = F.struct(F.col("score"), F.col("agrees"))
     at_top = best.withColumn("__top", F.max(rank_key).over(Window.partitionBy("id"))).filter(
         rank_key == F.col("__top")
@@ -149,6 +172,23 @@ def reconcile_fuzzy(
     return out.select("id", "entity_id", "score", F.coalesce("status", F.lit("unmatched")).alias("status"))
 
 
+def _sharing_a_token(records: DataFrame, keys: DataFrame, max_block: int) -> DataFrame:
+    """Records with the entities whose key equals theirs or shares a token held by at most ``max_block`` entities."""
+    ent_tokens = keys.select("entity_id", "key", F.explode(F.split("key", " ")).alias("tok"))
+    usable = (
+        ent_tokens.groupBy("tok")
+        .agg(F.count_distinct("entity_id").alias("n_ent"))
+        .filter(F.col("n_ent") <= max_block)
+        .select("tok")
+    )
+    recs = records.filter(F.col("join_key") != "").select("id", "join_key", "record_year")
+    rec_tokens = recs.select("id", "join_key", "record_year", F.explode(F.split("join_key", " ")).alias("tok"))
+    by_token = rec_tokens.join(usable, "tok", "left_semi").join(ent_tokens, "tok", "inner")
+    by_key = recs.join(keys, recs["join_key"] == keys["key"], "inner")
+    cols = ["id", "join_key", "record_year", "entity_id", "key"]
+    return by_token.select(*cols).unionByName(by_key.select(*cols)).distinct()
+
+
 def enrich(reconciled: DataFrame, triples: DataFrame, properties=ENRICH_PROPERTIES) -> DataFrame:
     """Add one sorted list of distinct object texts per property for 'matched'
     records ([] when the entity has none); NULL lists for other records.
@@ -210,18 +250,44 @@ RECIPE_STEPS = {
 }
 
 
-def apply_recipe(df: DataFrame, steps: list[dict]) -> DataFrame:
-    """Apply ``steps`` (each ``{"step": name, **arguments}``) in order."""
+def join_tables(df: DataFrame, other: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join two tables on equally named keys; other columns that ``df`` has already are not taken again."""
+    return df.join(other.drop(*[c for c in df.columns if c not in keys]), keys, how)
+
+
+# Steps that use a second table, given by name in the recipe.
+RECIPE_STEPS |= {
+    "join": join_tables,
+    "lookup_first": lambda df, right, **how: lookup_first(df, right, **how),
+    "lookup_all": lambda df, right, **how: lookup_all(df, right, **how),
+    "reconcile": lambda df, triples: reconcile_exact(df, triples),
+    "enrich": lambda df, triples, properties=ENRICH_PROPERTIES: enrich(df, triples, properties),
+}
+
+
+def run_recipe(tables: dict[str, DataFrame], steps: list[dict], more: dict | None = None) -> dict[str, DataFrame]:
+    """Apply ``steps`` in order to named ``tables``; returns all tables, those made by the steps included.
+
+    A step is ``{"step": name, "table": input, "into": output, "using": {argument: table}, **arguments}``.
+    Without ``into`` it replaces its input. ``more`` holds steps beyond :data:`RECIPE_STEPS`.
+    """
+    known, tables = RECIPE_STEPS | (more or {}), dict(tables)
     for step in steps:
-        args = {k: v for k, v in step.items() if k != "step"}
-        df = df.transform(lambda d, s=step["step"], a=args: RECIPE_STEPS[s](d, **a))
-    return df
+        args = {k: v for k, v in step.items() if k not in ("step", "table", "into", "using")}
+        using = {arg: tables[name] for arg, name in step.get("using", {}).items()}
+        tables[step.get("into", step["table"])] = known[step["step"]](tables[step["table"]], **using, **args)
+    return tables
+
+
+def apply_recipe(df: DataFrame, steps: list[dict]) -> DataFrame:
+    """Apply ``steps`` (each ``{"step": name, **arguments}``) in order to one table."""
+    return run_recipe({"rows": df}, [{"table": "rows", **step} for step in steps])["rows"]
 
 
-def recipe_json(steps: list[dict]) -> str:
+def recipe_json(steps: list[dict], more: dict | None = None) -> str:
     """The recipe as JSON text, for audit and replay."""
     for step in steps:
-        if step["step"] not in RECIPE_STEPS:
+        if step["step"] not in RECIPE_STEPS | (more or {}):
             raise KeyError(f"unknown recipe step {step['step']!r}")
     return json.dumps({"version": 1, "steps": steps}, indent=2, sort_keys=True)
 

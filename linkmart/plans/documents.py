@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkmart.sources.documents import (
-    import_documents,
     import_report,
     layout_report,
     read_key_equals,
     read_layout,
+    store_parsed,
     write_even_layout,
     write_range_layout,
 )
@@ -71,7 +71,7 @@ def build_order_documents(spark: SparkSession, path: str, out: str, bounds: list
     """Load the order documents at ``path`` (legacy syntax) into a layout by country under the
     new folder ``out``; malformed lines go unchanged to ``out/quarantine`` and the counts
     (``loaded``, ``rejected``) to ``out/counts``. Returns the documents with their ``country``."""
-    docs, rejects = import_documents(spark, path, ORDER_SCHEMA, legacy=True)
+    docs, rejects = store_parsed(spark, path, ORDER_SCHEMA, f"{out}/parsed", legacy=True)
     lay_out_documents(docs, f"{out}/layout", bounds)
     rejects.write.text(f"{out}/quarantine")
     stored, _, _ = read_layout(spark, f"{out}/layout")
@@ -84,7 +84,7 @@ def spread_order_documents(spark: SparkSession, path: str, out: str, buckets: in
     """Store the well-formed order documents at ``path`` in country ranges of near-equal size under the
     new folder ``out``; countries too large for one range are split by document id. Returns the
     documents' ``_id``, ``country`` and ``bucket``."""
-    docs, _ = import_documents(spark, path, ORDER_SCHEMA, legacy=True)
+    docs, _ = store_parsed(spark, path, ORDER_SCHEMA, f"{out}/parsed", legacy=True)
     write_even_layout(docs, [COUNTRY_KEY, "_id"], buckets, f"{out}/layout")
     stored, _, _ = read_layout(spark, f"{out}/layout")
     return stored.select("_id", F.col(COUNTRY_KEY).alias("country"), "bucket")

@@ -1,7 +1,7 @@
 """Graph queries over the triple table: load, lookups by author, homepage and type,
 paged creators, existence questions, category profiles and influence chains.
 
-Every query deduplicates triples first (repeated triples count once); reading the
+Repeated triples count once: results are distinct rows. Reading the
 predicate-partitioned layout of :func:`load_triples` lets each pattern scan only
 its predicate's files.
 """
@@ -130,9 +130,10 @@ def category_profiles(triples: DataFrame, category: str = PROFILE_CATEGORY, lang
         lang_is("birthPlaceLabel", lang)
     )
     countries = triple_match(triples, "?birthPlace", COUNTRY, "?country")
+    # Labels of countries are stated again and again; each repeat would multiply the profiles.
     country_labels = triple_match(triples, "?country", "rdfs:label", "?countryLabel").filter(
         lang_is("countryLabel", lang)
-    )
+    ).distinct()
     place_group = optional(optional(places, place_labels), optional(countries, country_labels))
     sols = optional(optional(optional(optional(persons, labels), abstracts), dates), place_group)
     return sols.select(*PROFILE_COLUMNS).distinct()
@@ -231,17 +232,12 @@ def run_ask_less_populated(spark: SparkSession, root: str) -> DataFrame:
     return ask_less_populated(_triples(spark, root))
 
 
-def _profile_triples(spark, root):
-    """The edges without repeats: country labels repeat often and would multiply the profiles."""
-    return distinct_triples(_triples(spark, root))
-
-
 def run_category_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return category_profiles(_profile_triples(spark, root))
+    return category_profiles(_triples(spark, root))
 
 
 def run_profile_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return profile_coverage(category_profiles(_profile_triples(spark, root)))
+    return profile_coverage(category_profiles(_triples(spark, root)))
 
 
 def run_influence_closure(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""End-to-end linked-records export, driven by a saved, replayable step list.
+"""End-to-end linked-records export, driven by a recipe over several tables.
 
 The job loads the graph once (predicate-partitioned), profiles the category, keys
 the award records, merges, reconciles and enriches them, and exports one row per
@@ -8,11 +8,9 @@ JSON beside the export; :func:`replay` runs the same steps from that file.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
-from linkmart.operators.linkage import ENRICH_PROPERTIES, enrich, reconcile_exact
+from linkmart.operators.linkage import ENRICH_PROPERTIES, recipe_from_json, recipe_json, run_recipe
 from linkmart.plans.graph_queries import PROFILE_CATEGORY, PROFILE_LANG, category_profiles, load_triples
 from linkmart.plans.linked_records import merge_people, people_name_keys, reconcile_records
 from linkmart.session import HadoopFS
@@ -25,58 +23,39 @@ EXPORT_COLUMNS = [
     "educated_at", "employer", "academic_degree", "award_received", "field_of_work", "influenced_by",
 ]
 
+# Steps of this job beyond the general ones.
+LINKED_STEPS = {
+    "category_profiles": category_profiles,
+    "name_keys": people_name_keys,
+    "name_keys_and_years": reconcile_records,
+    "merge_profiles": merge_people,
+}
 DEFAULT_STEPS = [
-    {"step": "load_triples"},
-    {"step": "category_profiles", "category": PROFILE_CATEGORY, "lang": PROFILE_LANG},
-    {"step": "people_name_keys"},
-    {"step": "merge_people"},
-    {"step": "reconcile_people"},
-    {"step": "enrich_people", "properties": [list(p) for p in ENRICH_PROPERTIES]},
-    {"step": "export", "list_separator": "; "},
+    {"step": "category_profiles", "table": "triples", "into": "profiles", "category": PROFILE_CATEGORY, "lang": PROFILE_LANG},
+    {"step": "name_keys", "table": "laureates", "into": "people"},
+    {"step": "merge_profiles", "table": "people", "using": {"profiles": "profiles"}},
+    {"step": "name_keys_and_years", "table": "laureates", "into": "linked"},
+    {"step": "reconcile", "table": "linked", "using": {"triples": "triples"}},
+    {"step": "join", "table": "people", "using": {"other": "linked"}, "keys": ["id"]},
+    {"step": "enrich", "table": "linked", "using": {"triples": "triples"}, "properties": [list(p) for p in ENRICH_PROPERTIES]},
+    {"step": "join", "table": "people", "using": {"other": "linked"}, "keys": ["id"]},
+    {"step": "select", "table": "people", "columns": EXPORT_COLUMNS},
 ]
 
 
-def run_steps(spark: SparkSession, root: str, out_root: str, steps: list[dict]) -> DataFrame:
-    """Run the linked-records steps over the tables of ``root``; write the export and
-    the step list under ``out_root``; return the exported Parquet table."""
-    state: dict[str, DataFrame] = {
+def linked_people_export(spark: SparkSession, root: str, out_root: str, steps: list[dict] = DEFAULT_STEPS) -> DataFrame:
+    """Run the recipe over the tables of ``root``; write its table ``people`` and the recipe under
+    ``out_root``; return the exported Parquet table."""
+    tables = {
         "laureates": read_table(spark, root, "laureates"),
-        "triples_raw": read_table(spark, root, "triples"),
+        "triples": load_triples(read_table(spark, root, "triples"), f"{out_root}/graph"),
     }
-    for step in steps:
-        name, args = step["step"], {k: v for k, v in step.items() if k != "step"}
-        if name == "load_triples":
-            state["triples"] = load_triples(state["triples_raw"], f"{out_root}/graph")
-        elif name == "category_profiles":
-            state["profiles"] = category_profiles(state["triples"], **args)
-        elif name == "people_name_keys":
-            state["records"] = people_name_keys(state["laureates"])
-        elif name == "merge_people":
-            state["merged"] = merge_people(state["records"], state["profiles"])
-        elif name == "reconcile_people":
-            state["reconciled"] = reconcile_exact(reconcile_records(state["laureates"]), state["triples"])
-        elif name == "enrich_people":
-            props = [tuple(p) for p in args.get("properties", ENRICH_PROPERTIES)]
-            state["enriched"] = enrich(state["reconciled"], state["triples"], props)
-        elif name == "export":
-            out = (
-                state["merged"]
-                .join(state["reconciled"], "id", "left")
-                .join(state["enriched"].drop("entity_id"), "id", "left")
-                .select(*EXPORT_COLUMNS)
-            )
-            export_dataset(out, f"{out_root}/export_parquet", f"{out_root}/export_csv", args.get("list_separator", "; "))
-        else:
-            raise KeyError(f"unknown step {name!r}")
-    HadoopFS(spark, out_root).write_text(f"{out_root}/steps.json", json.dumps({"steps": steps}, indent=2))
+    people = run_recipe(tables, steps, LINKED_STEPS)["people"]
+    export_dataset(people, f"{out_root}/export_parquet", f"{out_root}/export_csv")
+    HadoopFS(spark, out_root).write_text(f"{out_root}/steps.json", recipe_json(steps, LINKED_STEPS))
     return spark.read.parquet(f"{out_root}/export_parquet")
 
 
 def replay(spark: SparkSession, root: str, steps_path: str, out_root: str) -> DataFrame:
-    """Run the steps saved at ``steps_path`` again, writing under ``out_root``."""
-    steps = json.loads(HadoopFS(spark, steps_path).read_text(steps_path))["steps"]
-    return run_steps(spark, root, out_root, steps)
-
-
-def linked_people_export(spark: SparkSession, root: str, out_root: str, steps: list[dict] | None = None) -> DataFrame:
-    return run_steps(spark, root, out_root, steps or DEFAULT_STEPS)
+    """Run the recipe saved at ``steps_path`` again, writing under ``out_root``."""
+    return linked_people_export(spark, root, out_root, recipe_from_json(HadoopFS(spark, steps_path).read_text(steps_path)))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmart.functions.names import full_name, name_key
-from linkmart.operators.graph import distinct_triples
 from linkmart.operators.joins import lookup_all, lookup_first
 from linkmart.operators.linkage import enrich, leading_year, reconcile_exact, reconcile_fuzzy
 from linkmart.plans.graph_queries import category_profiles
@@ -154,6 +153,12 @@ def reconcile_people_fuzzy(laureates: DataFrame, triples: DataFrame) -> DataFram
     return reconcile_fuzzy(reconcile_records(laureates), triples, max_block=50)
 
 
+def reconcile_people_near(laureates: DataFrame, triples: DataFrame) -> DataFrame:
+    """As :func:`reconcile_people_fuzzy`, with every entity of a similar name as a candidate, also where
+    all name parts are misspelt or very common."""
+    return reconcile_fuzzy(reconcile_records(laureates), triples)
+
+
 def enrich_people(laureates: DataFrame, triples: DataFrame) -> DataFrame:
     return enrich(reconcile_people(laureates, triples), triples)
 
@@ -208,7 +213,8 @@ def _records(spark, root):
 
 
 def _triples(spark, root):
-    return distinct_triples(read_table(spark, root, "triples"))
+    """The edges with their repeats; every use below keeps distinct rows only."""
+    return read_table(spark, root, "triples")
 
 
 def run_flatten_laureates(spark: SparkSession, root: str) -> DataFrame:
@@ -238,6 +244,10 @@ def run_reconcile_people_fuzzy(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_people_fuzzy(_records(spark, root), _triples(spark, root))
 
 
+def run_reconcile_people_near(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile_people_near(_records(spark, root), _triples(spark, root))
+
+
 def run_enrich_people(spark: SparkSession, root: str) -> DataFrame:
     return enrich_people(_records(spark, root), _triples(spark, root))
 
@@ -382,13 +392,9 @@ SELECT res.id, res.entity_id,
                       ("P166", "award_received"), ("P101", "field_of_work"), ("P737", "influenced_by")]
 ) + " FROM res"
 
-RECONCILE_PEOPLE_FUZZY_SQL = f"""
-WITH {_PEOPLE_KEYS_BODY}, {_ENTITIES},
-tok AS (SELECT DISTINCT e, k, unnest(string_split(k, ' ')) AS w FROM ek WHERE k <> ''),
-freq AS (SELECT w FROM tok GROUP BY w HAVING count(DISTINCT e) <= 50),
-rt AS (SELECT DISTINCT id, join_key, y, unnest(string_split(join_key, ' ')) AS w FROM ry WHERE join_key <> ''),
-c0 AS (SELECT rt.id, rt.join_key, rt.y, tok.e, tok.k FROM rt JOIN freq ON freq.w = rt.w JOIN tok ON tok.w = rt.w
-       UNION SELECT ry.id, ry.join_key, ry.y, ek.e, ek.k FROM ry JOIN ek ON ek.k = ry.join_key AND ry.join_key <> ''),
+def _best_entity_sql(candidates: str) -> str:
+    """DuckDB text: the best entity per record among the rows ``c0`` of ``candidates``."""
+    return f"""WITH {_PEOPLE_KEYS_BODY}, {_ENTITIES}, {candidates},
 c1 AS (SELECT id, e, y, max(1.0 - levenshtein(join_key, k) / greatest(length(join_key), length(k))) AS score
        FROM c0 GROUP BY id, e, y),
 c2 AS (SELECT c1.*, EXISTS (SELECT 1 FROM ey WHERE ey.e = c1.e AND ey.y = c1.y) AS agrees FROM c1 WHERE score >= 0.8),
@@ -402,6 +408,20 @@ FROM rec LEFT JOIN best ON best.id = rec.id
 """
 
 
+RECONCILE_PEOPLE_FUZZY_SQL = _best_entity_sql("""
+tok AS (SELECT DISTINCT e, k, unnest(string_split(k, ' ')) AS w FROM ek WHERE k <> ''),
+freq AS (SELECT w FROM tok GROUP BY w HAVING count(DISTINCT e) <= 50),
+rt AS (SELECT DISTINCT id, join_key, y, unnest(string_split(join_key, ' ')) AS w FROM ry WHERE join_key <> ''),
+c0 AS (SELECT rt.id, rt.join_key, rt.y, tok.e, tok.k FROM rt JOIN freq ON freq.w = rt.w JOIN tok ON tok.w = rt.w
+       UNION SELECT ry.id, ry.join_key, ry.y, ek.e, ek.k FROM ry JOIN ek ON ek.k = ry.join_key AND ry.join_key <> '')
+""")
+
+# Every record with every entity, compared one by one.
+RECONCILE_PEOPLE_NEAR_SQL = _best_entity_sql(
+    "c0 AS (SELECT ry.id, ry.join_key, ry.y, ek.e, ek.k FROM ry, ek WHERE ry.join_key <> '' AND ek.k <> '')"
+)
+
+
 # Cleaning recipe applied to the award records before keying them.
 RECORD_CLEANING_RECIPE = [
     {"step": "dedupe", "keys": ["id"]},

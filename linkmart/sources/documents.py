@@ -89,6 +89,17 @@ def import_documents(
     return docs, rejects
 
 
+def store_parsed(
+    spark: SparkSession, path: str, schema: T.StructType, out: str, legacy: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """As :func:`import_documents`, but parse the files once into the new folder ``out`` and read
+    documents and rejects from there, for jobs that use them several times."""
+    rejected = F.col(CORRUPT).isNotNull()
+    parse_documents(spark.read.text(path), schema, legacy).withColumn("rejected", rejected).write.parquet(out)
+    parsed = spark.read.parquet(out)
+    return parsed.filter("not rejected").select(*schema.names), parsed.filter("rejected").select(CORRUPT)
+
+
 def import_report(spark: SparkSession, path: str, schema: T.StructType, legacy: bool = False) -> DataFrame:
     """One row: the syntax read, documents loaded and lines rejected, in one pass."""
     parsed = parse_documents(spark.read.text(path), schema, legacy)

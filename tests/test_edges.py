@@ -12,6 +12,8 @@ from linkmart.functions.names import name_key
 from linkmart.functions.numeric import percent_of
 from linkmart.operators.analytics import cumulative_count_asof, top_k_with_ties
 from linkmart.operators.joins import interval_overlap_pairs, join_any_key, lookup_all, lookup_first
+from linkmart.operators import graph
+from linkmart.operators.linkage import near_keys
 from linkmart.plans import concerts, warehouse
 from linkmart.plans.graph_queries import ask_less_populated, category_profiles, transitive_closure
 
@@ -265,3 +267,38 @@ def test_tours_of_a_frequent_performer(spark):
                                    ALBUM_COLS)
     got = sorted(map(tuple, concerts.non_promotional_tours(tours, albums).collect()))
     assert got == sorted([("HOT", f"Tour {i}") for i in range(0, 300, 3)] + [("P", "Tour x")])
+
+
+def test_unconnected_patterns_need_no_pairing(spark):
+    """Edges made up for the test: the second group returns nothing, so it only has to hold."""
+    edges = [("kb:a", "kb:p", "kb:b"), ("kb:c", "kb:p", "kb:b"), ("kb:x", "kb:q", "kb:y"), ("kb:y", "kb:r", "kb:z")]
+    rows = [(graph.expand(s), graph.expand(p), graph.expand(o), "iri", "", "") for s, p, o in edges]
+    triples = spark.createDataFrame(rows * 2, "s string, p string, o string, o_kind string, o_lang string, o_type string")
+    found = graph.solutions(triples, [("?s", "kb:p", "?o"), ("?x", "kb:q", "?y"), ("?y", "kb:r", "?z")], ["s"])
+    assert sorted(r.s for r in found.collect()) == [graph.expand("kb:a"), graph.expand("kb:c")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    nothing = graph.solutions(triples, [("?s", "kb:p", "?o"), ("?x", "kb:q", "?y"), ("?y", "kb:p", "?z")], ["s"])
+    assert nothing.isEmpty()
+    with pytest.raises(ValueError):
+        graph.solutions(triples, [("?s", "kb:p", "?o"), ("?x", "kb:q", "?y")], ["s", "x"])
+
+
+def test_near_keys_finds_what_comparing_all_pairs_finds(spark):
+    """Random keys and misspellings of them, made up for the test."""
+    rng = random.Random(11)
+    keys = ["".join(rng.choice("abé ") for _ in range(rng.randint(1, 22))) for _ in range(120)]
+    near = []
+    for key in keys * 2:
+        letters = list(key)
+        for _ in range(rng.randint(0, 4)):
+            place = rng.randrange(len(letters) + 1)
+            letters[place : place + rng.randint(0, 1)] = rng.choice(["", "x", "a"])
+        near.append("".join(letters))
+    left = spark.createDataFrame([(k,) for k in [*near, "", None]], "join_key string")
+    right = spark.createDataFrame([(k,) for k in [*keys, "", None]], "key string")
+    pairs = left.where("join_key != ''").distinct().crossJoin(right.where("key != ''").distinct())
+    for threshold in (0.6, 0.8):
+        score = 1 - F.levenshtein("join_key", "key") / F.greatest(F.length("join_key"), F.length("key"))
+        want = sorted(map(tuple, pairs.where(score >= threshold).collect()))
+        assert sorted(map(tuple, near_keys(left, right, threshold).collect())) == want and len(want) > 100
