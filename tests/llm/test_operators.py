@@ -148,8 +148,6 @@ def test_each_occurrence_draws_its_own_pieces(spark):
     assert first != second
     cuts = "|".join(vocabulary.bytes_of[i].decode() for i in first).split(" ")
     assert len(set(cuts)) > 20
-    gaps = piece_encoding.gaps(7, 0.1)
-    assert sum(next(gaps) for _ in range(20_000)) / 20_000 == pytest.approx(9, abs=0.3)
 
 
 def test_mix_names_passes(spark):
