@@ -7,7 +7,8 @@ and stays only where it stands first (smallest id, then position), so no text is
 the corpus.
 
 Defined results: NULL texts stay NULL; lines without a word always stay; rows without a site
-belong to one unnamed site; repeated rows count as one site's.
+belong to one unnamed site; repeated rows count as one site's. Rows may share an id, each loses its own
+lines only; rows without an id lose none. A column ``n_lines_removed`` is replaced.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmart.llm.text import BLANKS, let, read_table
+from linkmart.llm.text import BLANKS, free_name, let, read_table
 from linkmart.session import shared_dir
 
 #: Distinct sites that make a line boilerplate.
 MIN_SITES = 12
+#: Boilerplate lines that are sent to every task, 24 bytes each; more are joined by shuffling.
+FEW_LINES = 500_000
 #: Size of a sketch (2 to this power registers, 2.3% standard error), and the distance from
 #: the threshold, as a share of it, within which lines are counted exactly.
 SKETCH_POWER, NEAR = 11, 0.15
@@ -56,25 +59,28 @@ def drop_boilerplate(
     """``docs`` with the text's boilerplate lines removed, and ``n_lines_removed``."""
     shared_dir(docs.sparkSession)
     lines = (
-        docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(site_col), F.lit("")).alias("site"), F.posexplode(_lines(F.col(text_col))).alias("position", "text"))
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.coalesce(F.col(site_col), F.lit("")).alias("site"), F.posexplode(_lines(F.col(text_col))).alias("position", "text"))
         .where(F.length(F.regexp_replace("text", BLANKS, "")) > 0)
-        .select("id", "site", "position", F.xxhash64("text").alias("line"))
+        .select("id", "key", "site", "position", F.xxhash64("text").alias("line"))
         .checkpoint()
     )
     found = boilerplate_lines(lines, min_sites).select("line", F.col("id").alias("first_id"), F.col("position").alias("first_position"))
+    found = found.checkpoint()
+    if found.count() <= FEW_LINES:
+        found = F.broadcast(found)
+    marks, owner, owner_key = (free_name(docs, name) for name in ("removed_lines", "removed_from", "removed_key"))
     removed = (
         lines.join(found, "line")
         .where((F.col("id") != F.col("first_id")) | (F.col("position") != F.col("first_position")))
-        .groupBy("id")
-        .agg(F.collect_set("position").alias("removed_lines"))
-        .withColumnRenamed("id", "removed_from")
+        .groupBy(F.col("id").alias(owner), F.col("key").alias(owner_key))
+        .agg(F.collect_set("position").alias(marks))
     )
 
     def kept(all_lines: Column) -> Column:
         """Lines without a mark of their position, which sorts right before them."""
-        marks = F.transform("removed_lines", lambda p: F.struct(p.alias("at"), F.lit(0).alias("is_line"), F.lit("").alias("line")))
+        gone = F.transform(marks, lambda p: F.struct(p.alias("at"), F.lit(0).alias("is_line"), F.lit("").alias("line")))
         rows = F.transform(all_lines, lambda x, i: F.struct(i.alias("at"), F.lit(1).alias("is_line"), x.alias("line")))
-        return F.sort_array(F.concat(marks, rows))
+        return F.sort_array(F.concat(gone, rows))
 
     marked = lambda rows: F.array_compact(
         F.transform(
@@ -84,14 +90,16 @@ def drop_boilerplate(
             ),
         )
     )
-    joined = docs.join(removed, docs[id_col] == removed["removed_from"], "left")
+    same = (F.col(id_col) == F.col(owner)) & (F.xxhash64(text_col) == F.col(owner_key))
+    joined = docs.drop("n_lines_removed").join(removed, same, "left")
     cleaned = F.array_join(let(kept(_lines(F.col(text_col))), marked), "\n")
     return joined.select(
         *[
-            F.when(F.col("removed_from").isNull(), F.col(c)).otherwise(cleaned).alias(c) if c == text_col else docs[c]
+            F.when(F.col(owner).isNull(), F.col(c)).otherwise(cleaned).alias(c) if c == text_col else F.col(c)
             for c in docs.columns
+            if c != "n_lines_removed"
         ],
-        F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_lines_removed"),
+        F.coalesce(F.size(marks), F.lit(0)).alias("n_lines_removed"),
     )
 
 

@@ -1,8 +1,9 @@
 """Mix sources to target weights: exact quotas, split over output shards by a random tree.
 
 The texts of a source, in the order of a keyed hash, form a line of words that may be walked
-``MAX_PASSES`` times. The mix takes as many words from its start as the source's target says,
-so every source meets its target to the word; at most one text per pass is cut there.
+``MAX_PASSES`` times. The plan takes words from its start up to the source's target. The text that
+lies across the target is then mixed in whole or not at all, whichever is nearer; texts with over a
+hundredth of their source's words lead the line, so that it is a short one wherever there are any.
 
 The line falls into blocks of whole texts. A binary tree deals each source's blocks out to
 the output shards: at every node the left half draws its share of all blocks without
@@ -11,7 +12,7 @@ of every source. A shard then takes the next blocks of each source's permuted li
 shards share a block, and orders its texts by another keyed hash.
 
 Defined results: NULL texts have no words and are not taken; rows without a source form the
-last source; repeated rows are mixed like any others. Reruns with a seed agree.
+last source; rows without an id and repeated rows are mixed like any others. Reruns with a seed agree.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkmart.llm.text import let, or_empty, read_table, words
+from linkmart.llm.text import free_name, let, or_empty, read_table, words
 from linkmart.session import shared_dir
 
 #: Weights dealt to the sources in order, repeating; share of all words that the mix takes;
@@ -146,8 +147,8 @@ def plan_mix(
 ) -> DataFrame:
     """Per row of ``docs``: its size, its source's size and target, and what the mix takes.
 
-    ``taken`` counts words over all passes; ``takes`` lists each pass that uses the text, with
-    the words taken from its start, the output shard and the place within it.
+    ``taken`` counts words over all passes, up to the target; ``takes`` lists each pass that uses the
+    text, with its number, the words planned, the output shard and the place within it.
     """
     shared_dir(docs.sparkSession)
     key = _key(seed, id_col, text_col)
@@ -156,9 +157,12 @@ def plan_mix(
         F.col(source_col).alias("source"),
         F.size(words(or_empty(text_col))).cast("long").alias("size"),
         key.alias("key"),
-        F.pmod(key, F.lit(STRATA)).alias("stratum"),
     ).checkpoint()
     targets = source_targets(sizes).checkpoint()
+    same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+    sizes = sizes.alias("d").join(targets.alias("t"), same("d", "t")).select("d.*", "source_size", "target")
+    stratum = F.when(100 * F.col("size") > F.col("source_size"), -1).otherwise(F.pmod("key", F.lit(STRATA)))
+    sizes = sizes.withColumn("stratum", stratum)
     total = targets.agg(F.sum("target")).first()[0] or 0
     quotas = shard_quotas(targets, max(1, math.ceil(total / SHARD_WORDS)), seed)
     dealt = quotas.select("source", "shard", F.explode(F.sequence("first", "last")).alias("block"))
@@ -168,10 +172,8 @@ def plan_mix(
     strata = strata.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
     within = Window.partitionBy("source", "stratum").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
     line = sizes.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("d")
-    same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
     line = (
         line.join(strata.alias("s"), same("d", "s") & (F.col("d.stratum") == F.col("s.stratum")))
-        .join(F.broadcast(targets).alias("t"), same("d", "t"))
         .select("d.id", "d.key", "d.source", "size", "source_size", "target", (F.col("before") + F.col("within")).alias("start"))
     )
     for k in range(MAX_PASSES):
@@ -188,7 +190,7 @@ def plan_mix(
         takes.append(
             F.when(
                 F.col(f"used{k}") > 0,
-                F.struct(F.col(f"used{k}").alias("words"), F.col(f"shard{k}").alias("shard"), place.alias("place")),
+                F.struct(F.lit(k).alias("pass"), F.col(f"used{k}").alias("words"), F.col(f"shard{k}").alias("shard"), place.alias("place")),
             )
         )
     taken = sum((F.col(f"used{k}") for k in range(MAX_PASSES)), F.lit(0))
@@ -208,21 +210,16 @@ def mix_documents(
 ) -> DataFrame:
     """The rows that the mix takes, repeats included, one file part per shard and in its order.
 
-    ``pass_col`` names a column to add: the pass over its source that takes the row, from 0.
-    The text at which a pass reaches its target keeps only the words that are taken.
+    Texts are whole: of the one across its source's target at least half must be planned. ``pass_col``
+    names a column to add: the pass over its source that takes the row, from 0.
     """
+    of, of_key, take = (free_name(docs, name) for name in ("of", "of_key", "take"))
     plan = plan_mix(docs, id_col, text_col, source_col, seed).dropDuplicates([id_col, "key"])
-    plan = plan.select(F.col(id_col).alias("of"), F.col("key").alias("of_key"), "size", F.posexplode("takes").alias("pass", "take"))
-    same = (docs[id_col] == plan["of"]) & (_key(seed, id_col, text_col) == plan["of_key"])
-    whole = F.col("take.words") == F.col("size")
-    first = F.array_join(F.slice(words(F.col(text_col)), F.lit(1), F.col("take.words").cast("int")), " ")
-    text = F.when(whole, F.col(text_col)).otherwise(first)
-    added = [plan["pass"].alias(pass_col)] if pass_col else []
-    rows = docs.join(plan, same).select(
-        *[text.alias(c) if c == text_col else docs[c] for c in docs.columns], *added, "take.shard", "take.place"
-    )
-    dealt = rows.repartition("shard").sortWithinPartitions("shard", "place")
-    return dealt.select(*docs.columns, *([pass_col] if pass_col else []))
+    whole = F.filter("takes", lambda t: 2 * t["words"] >= F.col("size"))
+    plan = plan.select(F.col(id_col).alias(of), F.col("key").alias(of_key), F.explode(whole).alias(take))
+    rows = docs.join(plan, F.col(id_col).eqNullSafe(F.col(of)) & (_key(seed, id_col, text_col) == F.col(of_key)))
+    dealt = rows.repartition(f"{take}.shard").sortWithinPartitions(f"{take}.shard", f"{take}.place")
+    return dealt.select(*docs.columns, *([F.col(take)["pass"].alias(pass_col)] if pass_col else []))
 
 
 def run_mixing(spark: SparkSession, root: str) -> DataFrame:

@@ -30,9 +30,11 @@ STOP_WORDS = (
     "le la les de des et en du un une que dans pour est par sur au qui "
     "el los las y a del se no con su al lo por más como una"
 ).split()
-#: Measure, least and largest accepted value (None: no bound).
+#: A letter that none of these languages uses. Texts that mostly have such words aren't judged by stop words.
+OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}]]"
+#: Measure, least and largest accepted value (None: no bound). A measure that is NULL is not judged.
 RULES = (
-    ("words", MIN_WORDS, 1_000_000),
+    ("words", MIN_WORDS, None),
     ("mean_word_length", 2.0, 15.0),
     ("symbols_per_word", None, 0.3),
     ("stop_word_share", 0.02, None),
@@ -91,6 +93,7 @@ def measure_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (n_lines - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         n_lines.alias("n_lines"),
         F.size(F.filter(tokens, lambda w: F.lower(w).isin(*dict.fromkeys(STOP_WORDS)))).alias("n_stop_words"),
+        (2 * F.size(F.filter(tokens, lambda w: w.rlike(OTHER_SCRIPT))) <= F.size(tokens)).alias("latin"),
         _window_hashes(tokens).alias("hashes"),
     )
     n = F.greatest(F.col("n_words"), F.lit(1))
@@ -98,11 +101,12 @@ def measure_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "words": F.col("n_words"),
         "mean_word_length": F.col("word_chars") / n,
         "symbols_per_word": F.col("n_symbols") / n,
-        "stop_word_share": F.col("n_stop_words") / n,
+        "stop_word_share": F.when(F.col("latin"), F.col("n_stop_words") / n),
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
     }
-    bounds = [measures[m] >= low for m, low, _ in rules if low is not None]
-    bounds += [measures[m] <= high for m, _, high in rules if high is not None]
+    passes = lambda test: F.coalesce(test, F.lit(True))
+    bounds = [passes(measures[m] >= low) for m, low, _ in rules if low is not None]
+    bounds += [passes(measures[m] <= high) for m, _, high in rules if high is not None]
     counted = hashed.withColumn("n_repeat_words", _words_in_recurring_windows(F.col("hashes")).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")

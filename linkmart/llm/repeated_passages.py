@@ -11,7 +11,8 @@ Copies within a slice of a task are settled there, so a passage on a third of al
 sends one row per slice. Texts are removed only where they stand again: the first place stays.
 
 Defined results: NULL or empty texts have no words; texts shorter than a window are kept whole;
-rows without an id are kept whole; rows that repeat an id lose what either of them repeats.
+rows without an id are kept whole. Rows that share an id count as one document with their texts laid
+end to end, so the first of two equal rows keeps its text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkmart.llm.hashing import BASE, mix, powers, run_hashes, signed, slices, word_hashes
-from linkmart.llm.text import read_table
+from linkmart.llm.text import or_empty, read_table, words
 from linkmart.session import shared_dir
 
 WINDOW, SEED = 20, 6
@@ -46,7 +47,7 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        texts, ids = docs["text"].tolist(), docs["id"].to_numpy()
+        texts, ids, ahead = docs["text"].tolist(), docs["id"].to_numpy(), docs["ahead"].to_numpy()
         for part in slices(texts):
             words, offsets = word_hashes(texts[part])
             if len(words) < WINDOW:
@@ -64,17 +65,26 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             content = (sums[first + n + WINDOW - 1] - sums[first]) * powers(INVERSE, len(words))[first]
             yield _settle(pd.DataFrame({
                 "anchor": signed(runs[anchors[new]]), "content": signed(mix(content + n.astype(np.uint64))),
-                "id": ids[part][doc[first]], "start": first - offsets[doc[first]], "n": n,
+                "id": ids[part][doc[first]], "start": first - offsets[doc[first]] + ahead[part][doc[first]], "n": n,
             }))
 
 
+def _own(spans: np.ndarray, ahead: int, n_words: int) -> np.ndarray:
+    """The spans of a document that lie in one of its texts, counted from that text's first word.
+
+    A span holds start and count in one number; ``ahead`` is the number of words in the texts before."""
+    spans = np.asarray(spans, np.int64) - 32 * ahead
+    return spans[(spans >= 0) & (spans < 32 * n_words)]
+
+
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each window of the stretches in ``open``, which hold start and count in one number."""
+    """Each window of the stretches in ``open``."""
     for docs in batches:
         texts = docs["text"].tolist()
         for part in slices(texts):
             words, offsets = word_hashes(texts[part])
-            marks = [np.asarray(m) for m in docs["open"].iloc[part]]
+            ahead = docs["ahead"].to_numpy()[part]
+            marks = [_own(*each) for each in zip(docs["open"].iloc[part], ahead, np.diff(offsets), strict=True)]
             flat = np.concatenate(marks)
             n = flat % 32
             at = np.repeat(flat // 32, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -82,18 +92,18 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             runs = run_hashes(words, WINDOW)[at + offsets[doc]]
             ends = run_hashes(words, SEED)[at + offsets[doc]]
             yield _settle(pd.DataFrame({
-                "anchor": signed(runs), "content": signed(ends), "id": docs["id"].to_numpy()[part][doc], "start": at, "n": 1,
+                "anchor": signed(runs), "content": signed(ends), "id": docs["id"].to_numpy()[part][doc],
+                "start": at + ahead[doc], "n": 1,
             }))
 
 
 def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
         rows = []
-        for text, spans in zip(docs["text"], docs["spans"], strict=True):
+        for text, spans, ahead in zip(docs["text"], docs["spans"], docs["ahead"], strict=True):
             words = (text or "").encode().split()
             edges = np.zeros(len(words) + 1, np.int32)
-            if spans is not None and len(spans):
-                spans = np.asarray(spans)
+            if spans is not None and len(spans := _own(spans, ahead, len(words))):
                 np.add.at(edges, spans // 32, 1)
                 np.add.at(edges, np.minimum(spans // 32 + spans % 32 + WINDOW - 1, len(words)), -1)
                 words_left = [w for w, covered in zip(words, np.cumsum(edges).tolist(), strict=False) if not covered]
@@ -123,14 +133,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Both joins below read the same rows, so that Spark shuffles the texts once.
     texts = rows.where("id is not null")
+    if texts.groupBy("id").count().where("count > 1").isEmpty():
+        texts = texts.withColumn("ahead", F.lit(0))
+    else:
+        before = Window.partitionBy("id").orderBy("text").rowsBetween(Window.unboundedPreceding, -1)
+        ahead = F.sum(F.size(words(or_empty("text"))) + 1).over(before)
+        texts = texts.withColumn("ahead", F.coalesce(ahead, F.lit(0)).cast("int"))
     stretches = texts.mapInPandas(_stretches, ROWS)
     marks = _later(stretches).where("again or mixed").checkpoint()
     open_ = marks.where("not again").groupBy("id").agg(F.collect_list("span").alias("open"))
     windows = _later(texts.join(open_, "id").mapInPandas(_windows, ROWS)).where("again")
     spans = marks.where("again").select("id", "span").union(windows.select("id", "span"))
     spans = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
-    marked = texts.join(spans, "id", "left").select("id", "text", "spans")
-    unnamed = rows.where("id is null").withColumn("spans", F.lit(None).cast("array<bigint>"))
+    marked = texts.join(spans, "id", "left").select("id", "text", "ahead", "spans")
+    unnamed = rows.where("id is null").select("*", F.lit(0), F.lit(None).cast("array<bigint>"))
     done = marked.union(unnamed).mapInPandas(_kept, "id long, n_words long, n_removed long, kept string")
     return done.withColumnRenamed("id", id_col)
 

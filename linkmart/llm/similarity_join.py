@@ -158,6 +158,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Per row: its id, ``n_shingles`` and ``component_id``, the least id reachable by links."""
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    if texts.groupBy("id").count().where("count > 1").isEmpty():
+        found = _classes(texts)
+    else:
+        # Each text is a node of its own; then the classes that an id stands in are joined.
+        nodes = texts.select("id", "text", F.xxhash64("id", "text").alias("node"))
+        classes = _classes(nodes.select(F.col("node").alias("id"), "text")).distinct().withColumnRenamed("id", "node")
+        placed = nodes.select("id", "node").join(classes, "node").checkpoint()
+        least = placed.groupBy("id").agg(F.min("component_id").alias("b"))
+        joined = connected_components(placed.join(least, "id").select(F.col("component_id").alias("a"), "b"))
+        placed = placed.join(joined.withColumnRenamed("node", "component_id"), "component_id", "left")
+        placed = placed.withColumn("class", F.coalesce("component", "component_id"))
+        names = placed.groupBy("class").agg(F.min("id").alias("component_id"))
+        found = placed.drop("component_id").join(names, "class").select("id", "n_shingles", "component_id")
+    return found.withColumnRenamed("id", id_col)
+
+
+def _classes(texts: DataFrame) -> DataFrame:
+    """``id, n_shingles, component_id`` of texts with ids of their own."""
     sketches = texts.mapInPandas(_sketches, "n long, key1 long, key2 long, bands array<long>, id long").checkpoint()
     some = sketches.where("n > 0")
     first = some.groupBy("key1", "key2").agg(F.min("id").alias("first"))
@@ -182,7 +200,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     joined = connected_components(known.union(_linked_across(member, sets)).union(equal))
     return (
         sketches.join(joined.withColumnRenamed("node", "id"), "id", "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+        .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
     )
 
 
