@@ -1,8 +1,8 @@
 """Find personal data: exact patterns, and credentials by weak supervision.
 
 Mail addresses, network addresses, card and phone numbers have a form that decides alone.
-Credentials have none, so three labelers vote on every long word of letters and digits: its
-form (regex), a credential term before it (gazetteer) and its punctuation (context). The
+Credentials have none, so three labelers vote on every word after a credential term and every
+long word of letters and digits: its form (regex), a credential term before it (gazetteer) and its punctuation (context). The
 votes and a few features of all candidates are counted in one aggregation, whose size the
 labelers and features bound. Expectation-maximisation on the counts estimates how reliable
 each labeler is and how likely each vote pattern is a credential; those likelihoods train the
@@ -36,10 +36,14 @@ PATTERNS = (
 )
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SECRET = "secret"
-#: Words of 16 characters or more that may be credentials; they need a letter and a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[0-9_+/=-]*+[A-Za-z])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+"
 #: Terms that announce a credential.
 TERMS = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key", "bearer", "auth")
+#: Words that may be credentials: those of 16 characters or more with a letter and a digit, and in texts
+#: that name a term also any word after it.
+LONG_WORD = r"(?<![A-Za-z0-9_+/-])(?=[0-9_+/-]*+[A-Za-z])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+=*+"
+AFTER_TERM = rf"(?<=[\s\"':=])(?<=(?i:{'|'.join(TERMS)})[\s\"':=]{{1,4}})[^\s\"':=,;][^\s\"',;]{{4,}}+"
+#: Punctuation before a value that is assigned to something.
+MARK = r"[=:]\s*[\"']?$"
 #: Characters looked at before a candidate.
 CONTEXT = 24
 ROUNDS = 50
@@ -90,12 +94,19 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), let(found, placed))
 
 
+def candidates(text: Column) -> Column:
+    """The words of a text that the labelers vote on, as :func:`matches`."""
+    terms = F.array(*map(F.lit, TERMS))
+    announced = let(F.lower(text), lambda lower: F.exists(terms, lambda term: F.contains(lower, term)))
+    return F.when(announced, matches(text, f"{AFTER_TERM}|{LONG_WORD}")).otherwise(matches(text, LONG_WORD))
+
+
 def _votes(span: Column) -> Column:
     """The votes of the labelers: 1 for a credential, 0 against."""
     value, before = span["value"], F.lower(span["before"])
     form = value.rlike("^[0-9a-fA-F]{32,}$") | (F.length(F.regexp_replace(value, "[^0-9]", "")) * 5 >= F.length(value))
     term = before.rlike("(?:" + "|".join(TERMS) + r")[\s\"':=]*$")
-    marked = before.rlike(r"[=:]\s*[\"']?$")
+    marked = before.rlike(MARK)
     return F.concat(*[vote.cast("int").cast("string") for vote in (form, term, marked)])
 
 
@@ -107,9 +118,8 @@ def _features(span: Column) -> dict[str, Column]:
         "digits": (10 * F.length(F.regexp_replace(value, "[^0-9]", "")) / F.length(value)).cast("int").cast("string"),
         "cases": F.concat(value.rlike("[a-z]").cast("string"), value.rlike("[A-Z]").cast("string")),
         "hex": value.rlike("^[0-9a-fA-F]+$").cast("string"),
-        "before": F.regexp_replace(F.right(span["before"], F.lit(1)), r"[\p{L}\p{N}]", "a"),
+        "marked": span["before"].rlike(MARK).cast("string"),
         "term": F.lower(span["before"]).rlike("|".join(TERMS)).cast("string"),
-        "after": F.regexp_replace(span["after"], r"[\p{L}\p{N}]", "a"),
     }
 
 
@@ -141,7 +151,7 @@ def estimate_labelers(patterns: dict[str, int], rounds: int = ROUNDS) -> dict[st
 
 def train_span_classifier(docs: DataFrame, text_col: str = "text") -> tuple[float, dict[str, dict[str, float]]]:
     """Prior log-odds and each feature value's, from the votes on all candidates of ``docs``."""
-    span = docs.select(F.explode(matches(or_empty(text_col), CANDIDATE)).alias("span"))
+    span = docs.select(F.explode(candidates(or_empty(text_col))).alias("span"))
     features = _features(F.col("span"))
     table = span.select(_votes(F.col("span")).alias("votes"), *[v.alias(k) for k, v in features.items()])
     votes = {r["votes"]: r["count"] for r in table.groupBy("votes").count().collect()}
@@ -168,7 +178,10 @@ def _is_secret(span: Column, model: tuple[float, dict[str, dict[str, float]]]) -
         known = sorted(odds.get(name, {}).items())
         if known:
             score += F.coalesce(reduce(lambda c, kv, value=value: c.when(value == kv[0], kv[1]), known, F), F.lit(0.0))
-    return score > 0 if odds else F.lit(False)
+    # Where all candidates of a corpus are credentials, the model has seen nothing else: it may reject,
+    # but a span that only one labeler votes for is none.
+    backed = F.length(F.replace(_votes(span), F.lit("0"), F.lit(""))) >= 2
+    return backed & (score > 0) if odds else F.lit(False)
 
 
 def find_personal_data(docs: DataFrame, model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,7 +193,7 @@ def find_personal_data(docs: DataFrame, model, id_col: str = "doc_id", text_col:
     for kind, pattern, needs in PATTERNS:
         spans = F.when(text.contains(needs), valid(matches(text, pattern), kind))
         found.append(F.coalesce(spans, none).alias(kind))
-    secrets = F.filter(matches(text, CANDIDATE), lambda s: _is_secret(s, model))
+    secrets = F.filter(candidates(text), lambda s: _is_secret(s, model))
     return docs.select(id_col, *found, F.coalesce(secrets, none).alias(SECRET))
 
 
