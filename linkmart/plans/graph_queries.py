@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmart.operators.analytics import paginate
 from linkmart.operators.graph import (
     ask,
     distinct_triples,
@@ -89,10 +90,7 @@ def creators_page(triples: DataFrame, limit: int = 6, offset: int = 0) -> DataFr
         [("?r", CREATOR, "?creator"), ("?creator", BIRTH_DATE, "?birthDate"), ("?creator", BIRTH_PLACE, "?birthPlace")],
     )
     cands = sols.select("creator", "birthDate", "birthPlace").distinct()
-    out = cands.orderBy("creator", "birthDate", "birthPlace")
-    if offset:
-        out = out.offset(offset)
-    return out.limit(limit)
+    return paginate(cands, [F.col(c) for c in cands.columns], limit, offset)
 
 
 def ask_has_type(triples: DataFrame, resource: str = SAMPLE_RESOURCE, rtype: str = SOFTWARE_TYPE) -> DataFrame:
