@@ -47,6 +47,6 @@ def test_triple_patterns_push_predicates(spark, sf01):
     assert "PushedFilters: [" in plan and "EqualTo(p,http://kb.example.org/ontology/author)" in plan
 
 
-def test_top_k_limits_rows_before_the_global_rank(spark, sf01):
+def test_top_k_ranks_no_rows_in_one_task(spark, sf01):
     plan = plan_of(concerts.run_top_studios_with_ties(spark, sf01))
-    assert "WindowGroupLimit" in plan
+    assert "Window" not in plan and "TakeOrderedAndProject" in plan
