@@ -8,7 +8,8 @@ candidates that the long ones could still lift over the bound are looked up in t
 Candidates come from buckets of min-hashes: a linked pair shares none of its ``BANDS`` with a
 chance below one in a million. Equal sets are one candidate. Within a bucket all members are
 first searched for with the least one as query, which joins most groups of copies at once. Where
-members are then still in different classes, blocks of them are searched with each other.
+members are then still in different classes, they are searched with each other: buckets that share
+members as one group if it is small, else each bucket by itself, a very large one in blocks.
 
 Defined results: NULL or empty texts have no shingles and a class of their own; texts of fewer
 words than a shingle are one shingle; words are compared in lower case (A-Z). Rows that repeat
@@ -35,8 +36,8 @@ BANDS, BAND_ROWS = 51, 5
 FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 #: Weight of a binary look-up against a step of the merge, in choosing how many lists are long.
 PROBE_COST = 0.02
-#: Documents in a block of a group that is searched in parts.
-BLOCK = 1000
+#: Shingles that are searched as one block, 8 bytes each; larger buckets are searched in parts.
+BLOCK = 250_000
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -136,22 +137,41 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_b.join(queries, "a").select("a", "b", "query", "shingles").mapInPandas(_search, "a long, b long")
 
 
-def _linked_across(member: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between members (``band, id, class``) that share a bucket but no class.
+def _search_units(member: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``whole, unit, id, class, blocks``: what is searched together, and in how many blocks.
 
-    Buckets that share members form a group. Its members are dealt into blocks of about
-    ``BLOCK``, and each pair of blocks is searched by one task, so neither a task nor the number
-    of rows grows with the pairs of a group.
+    Buckets that share members form a group. One that fits in a block is a unit, so its sets are
+    read once. In a larger one each bucket is a unit, since groups grow together as documents
+    are added but buckets don't; of buckets with the same members one is enough.
     """
+    blocks = F.greatest(F.ceil(F.sum("n") / BLOCK), F.lit(1)).cast("int").alias("blocks")
     least = member.groupBy("band").agg(F.min("id").alias("b"))
     groups = connected_components(member.join(least, "band").select(F.col("id").alias("a"), "b"))
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = member.select("id", "class").distinct().join(groups.withColumnRenamed("node", "id"), "id").join(sizes, "component")
+    groups = groups.withColumnRenamed("node", "id").join(sizes, "id")
+    grouped = groups.join(groups.groupBy("component").agg(blocks), "component").checkpoint()
+    classes = member.select("id", "class").distinct()
+    small = grouped.where("blocks = 1").join(classes, "id")
+
+    large = member.join(grouped.where("blocks > 1").select("id", "n"), "id")
+    buckets = large.groupBy("band").agg(F.expr("bit_xor(xxhash64(id))").alias("members"), F.count("*").alias("count"), blocks)
+    buckets = buckets.groupBy("members", "count").agg(F.min(F.struct("band", "blocks")).alias("one")).select("one.*")
+    return small.select(F.lit(True).alias("whole"), F.col("component").alias("unit"), "id", "class", "blocks").union(
+        large.join(buckets, "band").select(F.lit(False), "band", "id", "class", "blocks")
+    )
+
+
+def _linked_across(member: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members (``band, id, class``) that share a bucket but no class.
+
+    A unit's members are dealt into its blocks, and each pair of blocks is searched by one task,
+    so neither a task nor the number of rows grows with the pairs of a unit.
+    """
+    rows = _search_units(member, sets.select("id", (F.length("shingles") / 8).alias("n")))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).join(sets, "id")
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("component", "id", "class", F.col("class").alias("cls"), "block", "shingles",
+    rows = rows.select("whole", "unit", "id", "class", F.col("class").alias("cls"), "block", "shingles",
                        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return rows.groupBy("component", "low", "high").applyInPandas(_search_block, "a long, b long")
+    return rows.groupBy("whole", "unit", "low", "high").applyInPandas(_search_block, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

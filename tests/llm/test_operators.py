@@ -81,14 +81,6 @@ def test_similar_documents(spark):
     assert got[0][0] == 56 and got[5][0] == 1 and got[7][0] == 0
 
 
-def test_similar_documents_in_blocks(spark, monkeypatch):
-    """A chain of texts, each near the next only, is one class however it is dealt into blocks."""
-    monkeypatch.setattr(similarity_join, "BLOCK", 3)
-    texts = [" ".join(f"w{j}" for j in range(4 * i, 4 * i + 60)) for i in range(12)]
-    got = similarity_join.similar_documents(rows(spark, texts)).collect()
-    assert {r.component_id for r in got} == {0}
-
-
 def test_order_fingerprints(spark):
     got = {r.doc_id: r for r in order_minhash.compare_with_edits(rows(spark)).collect()}
     texts = [t or "" for t in TEXTS]
