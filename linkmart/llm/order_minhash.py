@@ -1,11 +1,12 @@
 """Order MinHash fingerprints, whose likeness follows edit distance.
 
 A text is a row of words. Each run of ``GRAM`` words is numbered by its occurrence, so a
-repeated run counts as often as it stands there, and hashed onto a ring. From each of
-``PARTS`` evenly spaced points of the ring the next two runs are selected; taken in text
-order, their hash is one part of the fingerprint. Two texts agree in a part if they select
-the same runs in the same order, so moving text changes the fingerprint as well as editing
-it. The share of equal parts is the likeness.
+repeated run counts as often as it stands there, and hashed into one of ``PARTS`` bins. The
+minimal run of each bin is selected; an empty bin takes that of another bin, drawn anew for each
+pair of bins, so that short texts have independent selections too. The runs of two neighbouring
+bins, taken in text order, are hashed into one part of the fingerprint. Two texts agree in a part
+if they select the same runs in the same order, so moving text changes the fingerprint as well as
+editing it. The share of equal parts is the likeness.
 
 Defined results: NULL counts as empty; texts without words are all alike and like no other;
 texts of fewer than ``GRAM`` words are one run; equal texts have equal fingerprints. Where an
@@ -19,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkmart.llm.text import let, or_empty, read_table, words
+from linkmart.session import shared_dir
 
 GRAM, PARTS = 3, 64
-#: A run is one long: 40 bits of hash above 23 bits of position, which starts at 1.
-HASH_BITS, PLACE_BITS = 40, 23
+#: A run is one long: 33 bits of hash above 30 bits of position, enough for the words of any string.
+HASH_BITS, PLACE_BITS = 33, 30
 PLACE = (1 << PLACE_BITS) - 1
-#: Ids are put in order within ranges of this many.
-ID_RANGE = 65536
+#: Bits of a run below those that name its bin.
+BIN_SHIFT = HASH_BITS + PLACE_BITS - (PARTS - 1).bit_length()
 
 
 def _pack(digest: Column, place: Column) -> Column:
@@ -54,38 +56,45 @@ def _numbered(runs: Column) -> Column:
     return let(F.array_compact(F.transform(runs, new)), renumber)
 
 
-def _select(runs: Column) -> Column:
-    """Per point of the ring, the hash of the next two runs in text order.
+def _minima(runs: Column) -> Column:
+    """Per bin, its minimal run of the sorted ``runs``; empty bins take that of another bin."""
+    bin_of = lambda run: F.shiftright(run, BIN_SHIFT).cast("int")
+    first = lambda run, i: (i == 0) | (bin_of(run) != bin_of(F.get(runs, i - 1)))
 
-    The points are sorted in among the runs: a point's place, less the points before it, is
-    the number of runs that lie before it.
-    """
-    step = (1 << (HASH_BITS + PLACE_BITS)) // PARTS
-    points = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: i.cast("long") * F.lit(step))
-    merged = F.sort_array(F.concat(runs, points))
-    places = F.array_compact(
-        F.transform(merged, lambda x, i: F.when(x.bitwiseAND(F.lit(PLACE)) == 0, i))
-    )
+    def fill(held: Column) -> Column:
+        drawn = lambda i: F.array_min(
+            F.transform(held, lambda run: F.struct(F.xxhash64(i, bin_of(run)).alias("draw"), run.alias("run")))
+        )["run"]
+        by_bin = F.map_from_arrays(F.transform(held, bin_of), held)
+        every = F.sequence(F.lit(0), F.lit(PARTS - 1))
+        return let(by_bin, lambda known: F.transform(every, lambda i: F.coalesce(F.try_element_at(known, i), drawn(i))))
+
+    return let(F.filter(runs, first), fill)
+
+
+def _select(runs: Column) -> Column:
+    """Per bin, the hash of its run and the next bin's in text order."""
     digest = lambda run: F.shiftright(run, PLACE_BITS)
     place = lambda run: run.bitwiseAND(F.lit(PLACE))
 
-    def part(at: Column, i: Column) -> Column:
-        a, b = F.get(runs, (at - i) % F.size(runs)), F.get(runs, (at - i + 1) % F.size(runs))
-        in_order = place(a) <= place(b)
-        first, second = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
-        return F.pmod(F.xxhash64(digest(first), digest(second)), F.lit(1 << 16)).cast("int")
+    def parts(minima: Column) -> Column:
+        def part(a: Column, i: Column) -> Column:
+            b = F.get(minima, (i + 1) % PARTS)
+            in_order = place(a) <= place(b)
+            first, second = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
+            return F.pmod(F.xxhash64(digest(first), digest(second)), F.lit(1 << 16)).cast("int")
 
-    return F.when(F.size(runs) > 0, F.transform(places, part)).otherwise(
-        F.array_repeat(F.lit(0), PARTS)
-    )
+        return F.transform(minima, part)
+
+    return F.when(F.size(runs) > 0, let(_minima(runs), parts)).otherwise(F.array_repeat(F.lit(0), PARTS))
 
 
-def signature(text: Column) -> Column:
+def signature(text: Column | str) -> Column:
     """The parts of a text's fingerprint, as an array of integers."""
 
     def runs(tokens: Column) -> Column:
         one = lambda i: _pack(
-            F.xxhash64(*[F.get(tokens, i + j) for j in range(GRAM)]), F.least(i + 1, F.lit(PLACE)).cast("long")
+            F.xxhash64(*[F.get(tokens, i + j) for j in range(GRAM)]), i.cast("long")
         )
         count = F.greatest(F.size(tokens) - GRAM, F.lit(0))
         return F.when(F.size(tokens) > 0, F.transform(F.sequence(F.lit(0), count), one)).otherwise(
@@ -107,11 +116,12 @@ def likeness(a: Column, b: Column) -> Column:
 def following_ids(docs: DataFrame, id_col: str) -> DataFrame:
     """Each distinct id with the next smaller one; the smallest is followed by the largest.
 
-    Ids are ordered within ranges; the first of a range follows the last of the range above,
-    found among one row per range.
+    Ids are sorted into one range per partition; the last of a range is followed by the first
+    of the range below, found among one row per range.
     """
+    shared_dir(docs.sparkSession)
     ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")).distinct()
-    ids = ids.withColumn("range", F.floor(F.col("id") / ID_RANGE))
+    ids = ids.repartitionByRange("id").withColumn("range", F.spark_partition_id()).checkpoint()
     top = ids.groupBy("range").agg(F.max("id").alias("top"))
     order = Window.orderBy(F.desc("range"))
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
