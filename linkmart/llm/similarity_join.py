@@ -9,7 +9,7 @@ Candidates come from buckets of min-hashes: a linked pair shares none of its ``B
 chance below one in a million. Equal sets are one candidate. Within a bucket all members are
 first searched for with the least one as query, which joins most groups of copies at once. Where
 members are then still in different classes, they are searched with each other: buckets that share
-members as one group if it is small, else each bucket by itself, a very large one in blocks.
+members as one group or each by itself, whichever is less work, and very large ones in blocks.
 
 Defined results: NULL or empty texts have no shingles and a class of their own; texts of fewer
 words than a shingle are one shingle; words are compared in lower case (A-Z). Rows that repeat
@@ -116,17 +116,25 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _search_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the classes of two blocks, or within one if there is only that."""
+    """Links between the classes of two blocks, or within one if there is only that.
+
+    Classes count as one from their first link on, so there are fewer links than classes.
+    """
     blocks = [part.reset_index(drop=True) for _, part in rows.groupby("block")]
     if len(blocks) == 1 and rows["low"].iloc[0] != rows["high"].iloc[0]:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    indexed = blocks[-1]
+    queries, indexed = blocks[0], blocks[-1]
     lists = InvertedLists([np.frombuffer(s, np.uint64) for s in indexed["shingles"]])
-    ids, classes, out = indexed["id"].to_numpy(), indexed["class"].to_numpy(), []
-    for query in blocks[0].itertuples():
-        found = lists.search(np.frombuffer(query.shingles, np.uint64))
-        found = found[classes[found] != query.cls]
-        out += [(query.id, b) for b in ids[found].tolist()]
+    classes, places = np.unique(np.concatenate([queries["class"], indexed["class"]]), return_inverse=True)
+    own, theirs, joined = places[: len(queries)], places[len(queries) :], np.arange(len(classes))
+    ids, out = indexed["id"].to_numpy(), []
+    for query, shingles, at in zip(queries["id"].tolist(), queries["shingles"], own, strict=True):
+        found = lists.search(np.frombuffer(shingles, np.uint64))
+        others, first = np.unique(joined[theirs[found]], return_index=True)
+        new = others != joined[at]
+        if new.any():
+            out += [(query, b) for b in ids[found[first[new]]].tolist()]
+            joined[np.isin(joined, others)] = joined[at]
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
@@ -140,23 +148,31 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _search_units(member: DataFrame, sizes: DataFrame) -> DataFrame:
     """``whole, unit, id, class, blocks``: what is searched together, and in how many blocks.
 
-    Buckets that share members form a group. One that fits in a block is a unit, so its sets are
-    read once. In a larger one each bucket is a unit, since groups grow together as documents
-    are added but buckets don't; of buckets with the same members one is enough.
+    Buckets that share members form a group. It is a unit, so its sets are read once, if it fits
+    in a block or its buckets would take more work one by one. Else each bucket is a unit: groups
+    grow together as documents are added, but buckets don't. Of buckets with the same members one
+    is enough.
     """
-    blocks = F.greatest(F.ceil(F.sum("n") / BLOCK), F.lit(1)).cast("int").alias("blocks")
+    blocks = lambda n: F.greatest(F.ceil(F.col(n) / BLOCK), F.lit(1)).cast("int").alias("blocks")
     least = member.groupBy("band").agg(F.min("id").alias("b"))
     groups = connected_components(member.join(least, "band").select(F.col("id").alias("a"), "b"))
     groups = groups.withColumnRenamed("node", "id").join(sizes, "id")
-    grouped = groups.join(groups.groupBy("component").agg(blocks), "component").checkpoint()
-    classes = member.select("id", "class").distinct()
-    small = grouped.where("blocks = 1").join(classes, "id")
-
-    large = member.join(grouped.where("blocks > 1").select("id", "n"), "id")
-    buckets = large.groupBy("band").agg(F.expr("bit_xor(xxhash64(id))").alias("members"), F.count("*").alias("count"), blocks)
-    buckets = buckets.groupBy("members", "count").agg(F.min(F.struct("band", "blocks")).alias("one")).select("one.*")
-    return small.select(F.lit(True).alias("whole"), F.col("component").alias("unit"), "id", "class", "blocks").union(
-        large.join(buckets, "band").select(F.lit(False), "band", "id", "class", "blocks")
+    member = member.join(groups, "id").checkpoint()
+
+    buckets = member.groupBy("component", "band").agg(
+        F.expr("bit_xor(xxhash64(id))").alias("members"), F.count("*").alias("count"), F.sum("n").alias("size")
+    )
+    buckets = buckets.groupBy("component", "members", "count").agg(F.min(F.struct("band", "size")).alias("one"))
+    buckets = buckets.select("component", "one.*")
+    work = buckets.groupBy("component").agg(F.sum(F.col("size") * F.col("size")).alias("work"))
+    totals = groups.groupBy("component").agg(F.sum("n").alias("total")).join(work, "component")
+    totals = totals.withColumn("whole", (F.col("total") <= BLOCK) | (F.col("total") * F.col("total") <= F.col("work")))
+    totals = totals.checkpoint()
+
+    groups = member.select("component", "id", "class").distinct().join(totals.where("whole"), "component")
+    parts = buckets.join(totals.where("not whole"), "component").select("band", "size", "whole")
+    return groups.select("whole", F.col("component").alias("unit"), "id", "class", blocks("total")).union(
+        member.join(parts, "band").select("whole", "band", "id", "class", blocks("size"))
     )
 
 
@@ -169,7 +185,7 @@ def _linked_across(member: DataFrame, sets: DataFrame) -> DataFrame:
     rows = _search_units(member, sets.select("id", (F.length("shingles") / 8).alias("n")))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).join(sets, "id")
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("whole", "unit", "id", "class", F.col("class").alias("cls"), "block", "shingles",
+    rows = rows.select("whole", "unit", "id", "class", "block", "shingles",
                        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     return rows.groupBy("whole", "unit", "low", "high").applyInPandas(_search_block, "a long, b long")
 
