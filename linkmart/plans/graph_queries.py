@@ -1,5 +1,5 @@
 """Graph queries over the triple table: load, lookups by author, homepage and type,
-paged creators, existence questions, category profiles and influence chains.
+paged creators, existence questions, category profiles, influence chains and ranks.
 
 Repeated triples count once: results are distinct rows. Reading the
 predicate-partitioned layout of :func:`load_triples` lets each pattern scan only
@@ -8,6 +8,7 @@ its predicate's files.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from linkmart.operators.graph import (
     pattern_join,
     triple_match,
 )
-from linkmart.session import run_dir
+from linkmart.session import run_dir, shared_dir
 from linkmart.sources.tables import publish_table, read_published, read_table
 
 # Query constants: resources, types and the profiled category.
@@ -36,6 +37,9 @@ PLACE_A, PLACE_B = "kb:resource/Spain", "kb:resource/France"
 PROFILE_CATEGORY = "kb:resource/Category:Laureates_in_Physics"
 PROFILE_LANG = "en"
 INFLUENCED_BY = "wd:prop/direct/P737"
+# The part of its score that an entity passes on to those that influenced it, and how many steps are
+# taken between looks at what still changes.
+DAMPING, STEPS_PER_CHECK = 0.85, 6
 
 AUTHOR, LANGUAGE, HOMEPAGE = "kb:ontology/author", "kb:property/language", "kb:terms/homepage"
 CREATOR, BIRTH_DATE, BIRTH_PLACE = "kb:ontology/creator", "kb:ontology/birthDate", "kb:ontology/birthPlace"
@@ -173,8 +177,6 @@ def transitive_closure(edges: DataFrame, src: str = "entity", dst: str = "ancest
     are the union of those levels, read back rather than rewritten every round.
     """
     spark = edges.sparkSession
-    from linkmart.session import shared_dir
-
     shared_dir(spark)
     e = edges.select(F.col(src).alias("__a"), F.col(dst).alias("__b")).distinct().checkpoint()
     frontier = e.select(F.col("__a").alias(src), F.col("__b").alias(dst)).withColumn("hops", F.lit(1))
@@ -196,6 +198,42 @@ def transitive_closure(edges: DataFrame, src: str = "entity", dst: str = "ancest
     return reduce(DataFrame.unionByName, levels).select(src, dst, F.col("hops").cast("int").alias("hops"))
 
 
+def influence_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-5) -> DataFrame:
+    """(entity, influenced, score) for every entity at either end of a distinct (entity, ancestor) edge:
+    how many edges end in it, and its share of all influence, where influence on influential entities
+    counts more (PageRank). Scores sum to 1 and are within a few ``tolerance`` of the exact ones,
+    relative to each; without edges there are no rows.
+
+    An entity that nothing leaves hands its score to all alike. That only scales the scores, so they
+    are found without it, as 1 + damping * the shares received, and divided by their sum at the end.
+    They only grow from step to step. If a step raises no score by more than a fraction g, the exact
+    ones are at most 1 / (1 - g * the largest score) times as high, which tells when to stop.
+    """
+    shared_dir(edges.sparkSession)
+    leaving = edges.groupBy("entity").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    links = edges.join(leaving, "entity").checkpoint()
+    ends = F.inline(F.array(F.struct("entity", F.lit(0).alias("n")), F.struct(F.col("ancestor").alias("entity"), F.lit(1).alias("n"))))
+    nodes = links.select(ends).groupBy("entity").agg(F.sum("n").alias("influenced")).checkpoint()
+    start = nodes.select("entity", F.lit(1.0).alias("score"))
+
+    def step(scores: DataFrame) -> DataFrame:
+        passed = links.join(scores, "entity").select(F.col("ancestor").alias("entity"), F.col("share") * F.col("score"))
+        return start.union(passed).groupBy("entity").agg(F.sum("score").alias("score"))
+
+    scores, total = start, 1.0
+    # After so many steps what is still to come is below the tolerance for any graph of this size.
+    most = math.log(tolerance * (1 - damping) / max(1, nodes.count())) / math.log(damping)
+    for _ in range(math.ceil(most / STEPS_PER_CHECK)):
+        for _ in range(STEPS_PER_CHECK):
+            before, scores = scores, step(scores)
+        grown = scores.join(before.withColumnRenamed("score", "before"), "entity").checkpoint()
+        growth, largest, total = grown.agg(F.max(F.col("score") / F.col("before") - 1), F.max("score"), F.sum("score")).first()
+        scores = grown.select("entity", "score")
+        if growth is None or growth * largest <= tolerance:
+            break
+    return nodes.join(scores, "entity").select("entity", "influenced", (F.col("score") / F.lit(total)).alias("score"))
+
+
 def _triples(spark, root):
     """The edges with their repeats, for queries whose own result is distinct."""
     return read_table(spark, root, "triples")
@@ -242,6 +280,10 @@ def run_influence_closure(spark: SparkSession, root: str) -> DataFrame:
     return transitive_closure(influence_edges(_triples(spark, root)))
 
 
+def run_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    return influence_rank(influence_edges(_triples(spark, root)))
+
+
 _KB = "http://kb.example.org/"
 _RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
 _LABEL = "http://www.w3.org/2000/01/rdf-schema#label"
