@@ -28,7 +28,7 @@ def in_half_open(c: str | Column, lo: _dt.date, hi: _dt.date) -> Column:
 
 
 def months_gap(later: str | Column, earlier: str | Column) -> Column:
-    """Whole months from ``earlier`` to ``later``: 12 x years + months + days / 31, the day
+    """Months from ``earlier`` to ``later``: 12 x years + months + days / 31, the day
     term left out when both days of month match or both are month ends; then rounded
     half away from zero to an int. NULL when either side is NULL.
     """

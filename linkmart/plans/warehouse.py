@@ -113,7 +113,7 @@ def album_rule_violations(albums: DataFrame) -> DataFrame:
 
 def album_context(stg: DataFrame) -> DataFrame:
     """Per staged album: the performer's previous release date (ordered by rel_date,
-    then pair), whole months since it, and same-year album counts with the same
+    then pair), months since it (rounded), and same-year album counts with the same
     publisher and with the same manager, including and excluding the album itself."""
     out = previous_in_order(stg, "performer", "rel_date", "pair", "prev_rel_date")
     out = out.withColumn("months_since_prev_album", months_gap("rel_date", "prev_rel_date"))
