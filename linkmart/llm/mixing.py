@@ -67,7 +67,8 @@ def _drawn(chance: Column, total: Column, marked: Column, draws: Column) -> Colu
 
     The weights of all counts within eight standard deviations of the mean are summed up to it.
     """
-    mean = draws * marked / F.greatest(total, F.lit(1))
+    # Two whole numbers of blocks may have a product too large for an int.
+    mean = draws.cast("double") * marked / F.greatest(total, F.lit(1))
     spread = 8 * F.sqrt(mean * (1 - marked / F.greatest(total, F.lit(1)))) + 8
     low = F.greatest(F.lit(0), draws - (total - marked), F.floor(mean - spread)).cast("int")
     high = F.least(marked, draws, F.ceil(mean + spread)).cast("int")

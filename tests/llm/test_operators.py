@@ -123,6 +123,16 @@ def test_mix_meets_targets(spark):
     assert sum(r.target for r in per) == pytest.approx(1.5 * sum(r.size for r in per))
 
 
+def test_large_sources_are_dealt_whole(spark):
+    targets = spark.createDataFrame([("a", 1e9), ("b", 2e9), (None, 5e4)], "source string, target double")
+    dealt = {}
+    for q in mixing.shard_quotas(targets, 3, 0).orderBy("shard").collect():
+        dealt.setdefault(q["source"], []).append((q["first"], q["last"]))
+    assert {source: blocks[-1][1] + 1 for source, blocks in dealt.items()} == {"a": 100_000, "b": 200_000, None: 5}
+    for blocks in dealt.values():
+        assert [first for first, _ in blocks] == [0, *[last + 1 for _, last in blocks[:-1]]]
+
+
 def test_pieces_decode(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE)
     vocabulary = piece_encoding.Vocabulary.load(model)
