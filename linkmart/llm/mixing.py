@@ -165,7 +165,7 @@ def plan_mix(
     stratum = F.when(100 * F.col("size") > F.col("source_size"), -1).otherwise(F.pmod("key", F.lit(STRATA)))
     sizes = sizes.withColumn("stratum", stratum)
     total = targets.agg(F.sum("target")).first()[0] or 0
-    quotas = shard_quotas(targets, max(1, math.ceil(total / SHARD_WORDS)), seed)
+    quotas = shard_quotas(targets, max(1, math.ceil(total / SHARD_WORDS)), seed).checkpoint()
     dealt = quotas.select("source", "shard", F.explode(F.sequence("first", "last")).alias("block"))
 
     before = Window.partitionBy("source").orderBy("stratum").rowsBetween(Window.unboundedPreceding, -1)
