@@ -73,33 +73,24 @@ def check_unique(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     )
 
 
-def orphans(
-    child: DataFrame,
-    child_cols: list[str],
-    parent: DataFrame,
-    parent_cols: list[str],
-) -> DataFrame:
-    """Distinct child key values (none NULL or empty) with no parent row of exactly
-    equal values, with ``n_rows`` child rows each. Children are counted per value
-    before the anti-join, so a hot value is one row by then."""
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in child_cols])
-    for c in child_cols:
-        if dict(child.dtypes)[c] == "string":
-            present = present & (F.col(c) != "")
-    counts = child.filter(present).groupBy(*child_cols).agg(F.count(F.lit(1)).alias("n_rows"))
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]).distinct()
-    return counts.join(keys, child_cols, "left_anti")
-
-
-def check_foreign_key(
-    child: DataFrame, child_cols: list[str], parent: DataFrame, parent_cols: list[str], rule: str
-) -> DataFrame:
-    """(rule, value, n_rows) per orphan value; composite values are joined with '|'."""
-    o = orphans(child, child_cols, parent, parent_cols)
-    value = as_text(F.col(child_cols[0])) if len(child_cols) == 1 else F.concat_ws(
-        "|", *[as_text(F.col(c)) for c in child_cols]
+def check_references(references: list[tuple[DataFrame, list[str], DataFrame, list[str], str]]) -> DataFrame:
+    """(rule, value, n_rows) per child value (none NULL or empty) with no parent row of exactly equal
+    values, for every (child, its columns, parent, its columns, rule); composite values are joined with '|'.
+
+    The values of all children and parents are counted in one aggregation, so that all references
+    share its tasks and no table of keys is sorted or joined."""
+    values = []
+    for child, child_cols, parent, parent_cols, rule in references:
+        types = dict(child.dtypes)
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() & ((F.col(c) != "") if types[c] == "string" else F.lit(True)) for c in child_cols])
+        children = child.filter(present).select(*child_cols, F.lit(True).alias("__child"))
+        both = children.union(parent.select(*parent_cols, F.lit(False))).toDF(*[f"__{i}" for i in range(len(child_cols))], "__child")
+        value = F.array(*[as_text(F.col(f"__{i}")) for i in range(len(child_cols))])
+        values.append(both.select(F.lit(rule).alias("rule"), value.alias("value"), "__child"))
+    counts = reduce(DataFrame.union, values).groupBy("rule", "value").agg(
+        F.count_if("__child").alias("n_rows"), F.count_if(~F.col("__child")).alias("__parents")
     )
-    return o.select(F.lit(rule).alias("rule"), value.alias("value"), "n_rows")
+    return counts.where("n_rows > 0 AND __parents = 0").select("rule", F.array_join("value", "|").alias("value"), "n_rows")
 
 
 def holds(predicate: Column) -> Column:

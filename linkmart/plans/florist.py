@@ -20,7 +20,7 @@ from linkmart.functions.text import strip_trailing_blanks
 from linkmart.operators.constraints import (
     Reference,
     broken_rules,
-    check_foreign_key,
+    check_references,
     check_unique,
     delete_rows,
     duplicate_keys,
@@ -100,13 +100,12 @@ def validate_catalogue(flores: DataFrame, ramos: DataFrame, racimos: DataFrame)
         for name, df in checked.items()
     ]
     parts += [_key_rows(check_unique(ramos, "ramos", ["nombre_ramo"]), "unique:nombre_ramo")]
-    fks = [
-        check_foreign_key(flores, ["flor_sustituta"], flores, ["nombre_flor"], "flores.flor_sustituta->flores.nombre_flor"),
-        check_foreign_key(racimos, ["ramo"], ramos, ["referencia"], "racimos.ramo->ramos.referencia"),
-        check_foreign_key(racimos, ["flor"], flores, ["nombre_flor"], "racimos.flor->flores.nombre_flor"),
-    ]
-    parts += [f.select(F.lit(f_table).alias("table_name"), F.col("rule"), F.col("value").alias("key"))
-              for f, f_table in zip(fks, ["flores", "racimos", "racimos"])]
+    references = check_references([
+        (flores, ["flor_sustituta"], flores, ["nombre_flor"], "flores.flor_sustituta->flores.nombre_flor"),
+        (racimos, ["ramo"], ramos, ["referencia"], "racimos.ramo->ramos.referencia"),
+        (racimos, ["flor"], flores, ["nombre_flor"], "racimos.flor->flores.nombre_flor"),
+    ])
+    parts += [references.select(F.substring_index("rule", ".", 1).alias("table_name"), "rule", F.col("value").alias("key"))]
     parts += [price_rules(flores, ramos, racimos)]
     return reduce(DataFrame.unionByName, parts)
 

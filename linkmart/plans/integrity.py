@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmart.operators.constraints import (
-    check_foreign_key,
     check_primary_key,
+    check_references,
     delete_blockers,
     delete_cascade,
     delete_set_null,
@@ -68,11 +68,7 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """(rule, value, n_rows) for child values without an exactly equal parent value."""
-    parts = [
-        check_foreign_key(tables[c], cc, tables[p], pc, fk_rule_name(c, cc, p, pc))
-        for c, cc, p, pc in FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return check_references([(tables[c], cc, tables[p], pc, fk_rule_name(c, cc, p, pc)) for c, cc, p, pc in FOREIGN_KEYS])
 
 
 def delete_albums_cascade(

@@ -50,3 +50,8 @@ def test_triple_patterns_push_predicates(spark, sf01):
 def test_top_k_ranks_no_rows_in_one_task(spark, sf01):
     plan = plan_of(concerts.run_top_studios_with_ties(spark, sf01))
     assert "Window" not in plan and "TakeOrderedAndProject" in plan
+
+
+def test_all_references_are_checked_in_one_aggregation(spark, sf01):
+    plan = plan_of(integrity.run_check_foreign_keys(spark, sf01))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
