@@ -10,6 +10,7 @@ record's candidates, never a per-record loop.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,7 +114,10 @@ def near_keys(left: DataFrame, right: DataFrame, threshold: float = 0.8) -> Data
     pieces = pieces.withColumn("edits", edits(F.col("l"))).select("*", numbered).withColumns(cut)
     pieces = pieces.select("key", "l", "piece", F.substring("key", F.col("begin") + 1, F.col("size")).alias("text"))
 
-    probes = left.select("join_key").where("join_key != ''").distinct().withColumn("n", F.length("join_key"))
+    # A few keys become very many places: they are dealt over all tasks first.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = left.select("join_key").where("join_key != ''").distinct().repartition(tasks, "join_key")
+    probes = probes.withColumn("n", F.length("join_key"))
     lengths = F.sequence(F.ceil(F.col("n") * threshold - 1e-9).cast("int"), F.floor(F.col("n") / threshold + 1e-9).cast("int"))
     probes = probes.select("*", F.explode(lengths).alias("l")).withColumn("edits", edits(F.col("l")))
     probes = probes.select("*", numbered).withColumns(cut)
@@ -124,7 +128,24 @@ def near_keys(left: DataFrame, right: DataFrame, threshold: float = 0.8) -> Data
     text = F.substring("join_key", F.col("place") + 1, F.col("size")).alias("text")
     found = probes.select("join_key", "l", "piece", text).distinct().join(pieces, ["l", "piece", "text"])
     distance = F.levenshtein("join_key", "key") / F.greatest(F.length("join_key"), F.length("key"))
-    return found.select("join_key", "key").distinct().where(1 - distance >= threshold)
+    # Most candidates are too distant: they go before the rest is shuffled.
+    return found.where(1 - distance >= threshold).select("join_key", "key").distinct()
+
+
+def nearest_keys(left: DataFrame, right: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The pairs of :func:`near_keys` that a search for each ``join_key``'s best partners needs: all
+    of the best similarity, and some of less.
+
+    Equal keys are looked up first, then those over half way to the threshold. Only keys without
+    a partner so far go on, since a more distant partner can't be better. So the widest search,
+    whose pieces are short and common, has few keys left.
+    """
+    waiting = left.select("join_key").where("join_key != ''").distinct().checkpoint()
+    found = []
+    for level in (1.0, (1 + threshold) / 2, threshold):
+        found.append(near_keys(waiting, right, level).checkpoint())
+        waiting = waiting.join(found[-1], "join_key", "left_anti").checkpoint()
+    return reduce(DataFrame.union, found)
 
 
 def reconcile_fuzzy(
@@ -143,7 +164,7 @@ def reconcile_fuzzy(
     keys = entity_keys(triples).checkpoint()
     records = records.select("id", "join_key", "record_year").checkpoint()
     if max_block is None:
-        pairs = records.join(near_keys(records, keys, threshold), "join_key").join(keys, "key")
+        pairs = records.join(nearest_keys(records, keys, threshold), "join_key").join(keys, "key")
     else:
         pairs = _sharing_a_token(records, keys, max_block)
     longer = F.greatest(F.length("join_key"), F.length("key"))

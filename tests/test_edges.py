@@ -13,7 +13,7 @@ from linkmart.functions.numeric import percent_of
 from linkmart.operators.analytics import cumulative_count_asof, top_k_with_ties
 from linkmart.operators.joins import interval_overlap_pairs, join_any_key, lookup_all, lookup_first
 from linkmart.operators import graph
-from linkmart.operators.linkage import near_keys
+from linkmart.operators.linkage import near_keys, nearest_keys
 from linkmart.plans import concerts, warehouse
 from linkmart.plans.graph_queries import ask_less_populated, category_profiles, transitive_closure
 
@@ -302,3 +302,16 @@ def test_near_keys_finds_what_comparing_all_pairs_finds(spark):
         score = 1 - F.levenshtein("join_key", "key") / F.greatest(F.length("join_key"), F.length("key"))
         want = sorted(map(tuple, pairs.where(score >= threshold).collect()))
         assert sorted(map(tuple, near_keys(left, right, threshold).collect())) == want and len(want) > 100
+
+
+def test_nearest_keys_keep_every_best_partner(spark):
+    """Names made up for the test: only those without an equal or very close partner are searched widely."""
+    left = spark.createDataFrame([("anna lindqvist",), ("anna lindqvost",), ("enne lindqvost",), ("otto",)], "join_key string")
+    right = spark.createDataFrame([("anna lindqvist",), ("anna lindqvast",), ("anne lindqvast",)], "key string")
+    got = {tuple(r) for r in nearest_keys(left, right).collect()}
+    assert got == {
+        ("anna lindqvist", "anna lindqvist"),
+        ("anna lindqvost", "anna lindqvist"),
+        ("anna lindqvost", "anna lindqvast"),
+        ("enne lindqvost", "anne lindqvast"),
+    }
