@@ -3,11 +3,12 @@ whose audiences are most alike, for planning shared bills and tours."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkmart.operators.analytics import attach_group_count
-from linkmart.session import job_dir, shared_dir
+from linkmart.session import job_dir, run_dir
 from linkmart.sources.tables import publish_table, publish_together, read_published, read_tables
 
 AUDIENCE_INPUTS = ["attendances", "fans", "concerts"]
@@ -15,6 +16,8 @@ AUDIENCE_INPUTS = ["attendances", "fans", "concerts"]
 ALIKE = 5
 # A fan's performers are compared in parts of about this many, each in a task of its own.
 PART = 500
+# Pairs of performers that one task counts.
+TASK_PAIRS = 2_000_000
 
 
 def check_scans(scans: DataFrame, fans: DataFrame, concerts: DataFrame) -> DataFrame:
@@ -46,28 +49,51 @@ def build_attendance(scans: DataFrame, fans: DataFrame, concerts: DataFrame, out
     return publish_together(tables, out_root, "audience")["attendance"]
 
 
+def _numbered(sizes: DataFrame) -> DataFrame:
+    """Performers with a ``number`` from 0, by audience size and then name."""
+    placed = sizes.orderBy("size", "performer").withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    # The place holds the number of the sorted part in its upper bits and the row within it in the others.
+    placed = placed.withColumn("sorted_part", F.shiftright("place", 33))
+    before = Window.orderBy("sorted_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("sorted_part").agg(F.count(F.lit(1)).alias("n"))
+    parts = parts.select("sorted_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(parts), "sorted_part").select("performer", "size", number.cast("int").alias("number"))
+
+
 def audience_overlap(attendance: DataFrame, k: int = ALIKE, part: int = PART) -> DataFrame:
     """Per performer the ``k`` others with the most similar audience, best first, ties by name. Similarity is
     the clients in both audiences over those in at least one; performers without a common client aren't paired.
 
-    Common clients are counted over the pairs of performers that each client saw. A client of very many
-    performers is dealt over several tasks by one side of the pair, and every task adds up its pairs
-    before they are shuffled.
+    Common clients are counted over the pairs of performers that each client saw. Each performer gets
+    the lists of its clients, as numbers, and counts the others in them; a client of very many performers is
+    dealt over several tasks. Numbers follow audience size and name, so of the others with equally many
+    common clients the first ``k`` are the most similar, and only those are ranked.
     """
-    shared_dir(attendance.sparkSession)
-    seen = attendance.select("client", "performer").distinct().checkpoint()
-    sizes = seen.groupBy("performer").agg(F.count(F.lit(1)).alias("size"))
-    counted = attach_group_count(seen, "client", "n").where("n > 1").withColumn("parts", F.ceil(F.col("n") / part).cast("int"))
-    left = counted.select("client", F.col("performer").alias("one"), F.pmod(F.xxhash64("performer"), "parts").cast("int").alias("part"))
-    right = counted.select("client", F.col("performer").alias("two"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    pairs = left.join(right, ["client", "part"]).where("one < two").groupBy("one", "two").agg(F.count(F.lit(1)).alias("shared"))
-    for name in ("one", "two"):
-        pairs = pairs.join(sizes.select(F.col("performer").alias(name), F.col("size").alias(f"size_{name}")), name)
+    spark = attendance.sparkSession
+    out = run_dir(spark, "audience_overlap")
+    attendance.select("client", "performer").distinct().write.parquet(f"{out}/seen")
+    seen = spark.read.parquet(f"{out}/seen")
+    performers = _numbered(seen.groupBy("performer").agg(F.count(F.lit(1)).alias("size"))).checkpoint()
+    lists = seen.join(performers, "performer").groupBy("client").agg(F.collect_list("number").alias("seen"))
+    lists = lists.where(F.size("seen") > 1).checkpoint()
+    pairs = lists.agg(F.sum(F.size("seen").cast("double") * F.size("seen"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / TASK_PAIRS))
+
+    dealt = lists.select("client", "seen", F.explode(F.sequence(F.lit(1), F.size("seen"), F.lit(part))).alias("begin"))
+    dealt = dealt.repartition(tasks, "client", "begin").select("seen", F.slice("seen", "begin", part).alias("others"))
+    met = dealt.select(F.explode("seen").alias("one"), "others").repartition(tasks, "one")
+    met = met.select("one", F.explode("others").alias("two")).where("one <> two")
+    shared = met.groupBy("one", "two").agg(F.count(F.lit(1)).alias("shared"))
+    nearest = F.row_number().over(Window.partitionBy("one", "shared").orderBy("two"))
+    best = shared.withColumn("nearest", nearest).where(F.col("nearest") <= k).drop("nearest")
+    for number, name in (("one", "performer"), ("two", "other")):
+        named = performers.select(F.col("number").alias(number), F.col("performer").alias(name), F.col("size").alias(f"size_{number}"))
+        best = best.join(named, number)
     similarity = F.col("shared") / (F.col("size_one") + F.col("size_two") - F.col("shared"))
-    both = F.array(*[F.struct(F.col(a).alias("performer"), F.col(b).alias("other")) for a, b in (("one", "two"), ("two", "one"))])
-    ranked = pairs.select(F.inline(both), "shared", similarity.alias("similarity"))
     place = F.row_number().over(Window.partitionBy("performer").orderBy(F.desc("similarity"), "other"))
-    return ranked.withColumn("place", place).where(F.col("place") <= k).select("performer", "place", "other", "shared", "similarity")
+    ranked = best.withColumn("similarity", similarity).withColumn("place", place)
+    return ranked.where(F.col("place") <= k).select("performer", "place", "other", "shared", "similarity")
 
 
 def run_attendance_build(spark: SparkSession, root: str) -> DataFrame:

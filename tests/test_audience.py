@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from linkmart.plans.audience import audience_overlap, build_attendance
 from linkmart.session import HadoopFS, run_dir
@@ -52,3 +53,9 @@ def test_parts_of_a_frequent_client_lose_no_pair(spark):
         want += [(name, i, other, n, -s) for i, (s, other, n) in enumerate(sorted(alike)[:5], 1)]
     for part in (1, 3, 500):
         assert sorted(map(tuple, audience_overlap(rows, part=part).collect())) == sorted(want)
+
+
+def test_pairs_of_performers_are_not_shuffled(spark):
+    rows = spark.createDataFrame([("a", "S"), ("a", "T"), ("b", "T")], "client string, performer string")
+    plan = audience_overlap(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(one#" in plan and not re.search(r"hashpartitioning\(one#\w+, two#", plan)
