@@ -56,12 +56,12 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def slices(texts: Sequence[str | None]) -> Iterator[slice]:
-    """Slices of ``texts`` of about ``SLICE_CHARS`` characters, which bound the memory in use."""
+def slices(texts: Sequence[str | None], chars: int = SLICE_CHARS) -> Iterator[slice]:
+    """Slices of ``texts`` of about ``chars`` characters, which bound the memory in use."""
     first = size = 0
     for i, text in enumerate(texts):
         size += len(text or "")
-        if size >= SLICE_CHARS:
+        if size >= chars:
             yield slice(first, i + 1)
             first, size = i + 1, 0
     if first < len(texts):

@@ -21,6 +21,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ DROPOUT = 0.1
 NEVER = 1 << 30
 #: Characters of the longest words that are merged side by side.
 LONG = 64
+#: Characters whose words are merged at a time, which takes about 90 bytes for each.
+BLOCK_CHARS = 250_000
 PLACE = (1 << 32) - 1
 
 
@@ -212,8 +215,13 @@ def encode(texts: list[str | None], keys: np.ndarray, vocabulary: Vocabulary, dr
     ids = vocabulary.chars[chars]
     short = lengths <= LONG
     apart = np.repeat(short, lengths)
-    sizes_of_short = lengths[short]
-    merged = merge_words(ids[apart], np.cumsum(sizes_of_short) - sizes_of_short, words[short], vocabulary, dropout)
+    merged, words_of_short = ids[apart], words[short]
+    offsets = np.append(0, np.cumsum(lengths[short]))
+    cuts = np.searchsorted(offsets, np.arange(0, len(merged), BLOCK_CHARS)).tolist()
+    for first, end in pairwise([*cuts, len(words_of_short)]):
+        part = slice(offsets[first], offsets[end])
+        inner = offsets[first:end] - offsets[first]
+        merged[part] = merge_words(merged[part], inner, words_of_short[first:end], vocabulary, dropout)
     ids[apart] = merged
     for k in np.flatnonzero(~short):
         part = slice(starts[k], starts[k] + lengths[k])
@@ -259,7 +267,7 @@ def encode_pieces(
         for batch in batches:
             texts = batch["text"].to_pylist()
             keys = batch["key"].to_numpy().view(np.uint64)
-            for part in slices(texts):
+            for part in slices(texts, BLOCK_CHARS):
                 chosen = texts[part]
                 ids, counts = encode(chosen, keys[part], known, dropout)
                 ends = np.cumsum(counts)

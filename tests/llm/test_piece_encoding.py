@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -96,3 +97,20 @@ def test_a_long_text_without_spaces(vocabulary):
     text = "internationalisation" * 10_000
     ids, _ = pe.encode([text], np.ones(1, np.uint64), vocabulary, 0.1)
     assert pe.decode(ids.tolist(), vocabulary) == text and len(ids) < len(text) / 2
+
+
+def test_memory_in_use_stays_small_on_a_long_text(vocabulary):
+    text = "The international committee meets again tomorrow. " * 40_000
+    tracemalloc.start()
+    pe.encode([text], np.ones(1, np.uint64), vocabulary, 0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * len(text)
+
+
+def test_pieces_do_not_depend_on_the_blocks(vocabulary, monkeypatch):
+    keys = mix(np.arange(len(TEXTS), dtype=np.uint64))
+    want = pe.encode(TEXTS, keys, vocabulary, 0.1)
+    for chars in (1, 7, 50):
+        monkeypatch.setattr(pe, "BLOCK_CHARS", chars)
+        assert [x.tolist() for x in pe.encode(TEXTS, keys, vocabulary, 0.1)] == [x.tolist() for x in want]
