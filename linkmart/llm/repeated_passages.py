@@ -131,7 +131,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Per row: its id, ``n_words``, ``n_removed``, and ``kept``: the words left, joined by spaces."""
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    # Both joins below read the same rows, so that Spark shuffles the texts once.
+    # Both joins below read the same rows, so that Spark shuffles the texts once. The rows without an id
+    # stand first in the last union: Spark keeps the column names of its first part as they are, and the
+    # texts of the two joins would differ by a renamed column.
     texts = rows.where("id is not null")
     if texts.groupBy("id").count().where("count > 1").isEmpty():
         texts = texts.withColumn("ahead", F.lit(0))
@@ -146,8 +148,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = marks.where("again").select("id", "span").union(windows.select("id", "span"))
     spans = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
     marked = texts.join(spans, "id", "left").select("id", "text", "ahead", "spans")
-    unnamed = rows.where("id is null").select("*", F.lit(0), F.lit(None).cast("array<bigint>"))
-    done = marked.union(unnamed).mapInPandas(_kept, "id long, n_words long, n_removed long, kept string")
+    unnamed = rows.where("id is null").select("*", F.lit(0).alias("ahead"), F.lit(None).cast("array<bigint>").alias("spans"))
+    done = unnamed.union(marked).mapInPandas(_kept, "id long, n_words long, n_removed long, kept string")
     return done.withColumnRenamed("id", id_col)
 
 

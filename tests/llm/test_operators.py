@@ -75,6 +75,15 @@ def test_repeated_passages(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("id_col", ["doc_id", "id"])
+def test_repeated_passages_shuffle_texts_once(spark, id_col):
+    docs = rows(spark).select(F.col("doc_id").alias(id_col), "text")
+    cleaned = repeated_passages.remove_repeats(docs, id_col)
+    assert len(cleaned.collect()) == len(TEXTS)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_similar_documents(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similar_documents(rows(spark)).collect()}
     assert [got[i][1] for i in range(len(TEXTS))] == [0, 0, 0, 3, 4, 5, 6, 7, 8, 9]
